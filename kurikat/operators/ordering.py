@@ -105,3 +105,29 @@ def page_of(df: DataFrame, order: Sequence[Column], page: int, page_size: int, n
         return top.withColumn(name, (F.row_number().over(Window.orderBy(*order)) + F.lit(start)).cast("long"))
     numbered = number_rows(df, order, name=name)
     return numbered.filter((F.col(name) > start) & (F.col(name) <= start + page_size))
+
+
+def max_before(df: DataFrame, order: Sequence[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the greatest ``value`` among all rows strictly earlier in ``order`` (null for
+    the first row). Computed like :func:`number_rows`: a range-partitioned sort, the maximum of
+    every earlier partition (a table of one row per partition), and a running maximum inside
+    each partition, so no task holds more than one partition's rows.
+    """
+    shared_dir(df.sparkSession)
+    tagged = (
+        df.orderBy(*order)
+        .withColumn("_mb_id", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+        .withColumn("_mb_part", F.shiftright("_mb_id", 33))
+    )
+    parts = tagged.groupBy("_mb_part").agg(F.max(value).alias("_mb_pmax"))
+    earlier = Window.orderBy("_mb_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.select(F.col("_mb_part").alias("_mb_p"), F.max("_mb_pmax").over(earlier).alias("_mb_prev"))
+    inside = Window.partitionBy("_mb_part").orderBy("_mb_id").rowsBetween(Window.unboundedPreceding, -1)
+    local = tagged.withColumn("_mb_local", F.max(value).over(inside))
+    # One row per partition: a broadcast bounded by the partition count.
+    joined = local.join(F.broadcast(parts), local["_mb_part"] == parts["_mb_p"])
+    best = F.when(F.col("_mb_prev").isNull(), F.col("_mb_local")).when(
+        F.col("_mb_local").isNull(), F.col("_mb_prev")
+    ).otherwise(F.greatest("_mb_prev", "_mb_local"))
+    return joined.withColumn(name, best).drop("_mb_id", "_mb_part", "_mb_p", "_mb_prev", "_mb_local")
