@@ -33,13 +33,16 @@ def cooccurrence(materials: DataFrame) -> DataFrame:
 
 def connected_groups(materials: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """id, group_id (smallest id of its component) and group_size for every listed ID."""
-    spark = materials.sparkSession
+    memberships = materials.select("row_id", F.explode(F.array_distinct("_standard_ids")).alias("id"))
+    return components(memberships, max_rounds)
+
+
+def components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """Connected components of nodes that share a set: input (row_id, id) says node ``id`` is in
+    set ``row_id``; output id, group_id (smallest id of the component) and group_size."""
+    spark = memberships.sparkSession
     shared_dir(spark)
-    edges = (
-        materials.select("row_id", F.explode(F.array_distinct("_standard_ids")).alias("id"))
-        .distinct()
-        .checkpoint(eager=True)
-    )
+    edges = memberships.select("row_id", "id").distinct().checkpoint(eager=True)
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         row_label = edges.join(labels, "id").groupBy("row_id").agg(F.min("label").alias("row_label"))
