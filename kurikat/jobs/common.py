@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kurikat.operators.prepare import prepare_materials
-from kurikat.session import shared_dir
+from kurikat.session import shared_dir, spread
 from kurikat.operators.taxonomy import prepare_standards
 from kurikat.sources.tables import material_exports, standard_exports
 
 
 def prepared_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_materials(material_exports(spark, tables_dir), source="material_exports")
+    return prepare_materials(spread(material_exports(spark, tables_dir)), source="material_exports")
 
 
 def materialized_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
