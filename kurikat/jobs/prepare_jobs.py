@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kurikat.functions import display as D
 from kurikat.functions.lists import decode_list, split_keywords
 from kurikat.jobs.common import prepared_materials, prepared_standards
+from kurikat.jobs.sql_text import NUMBER, WS, strip_sql
 from kurikat.operators import prepare as P
 from kurikat.operators import taxonomy as T
 from kurikat.sources.tables import material_exports, standard_exports
@@ -139,3 +140,81 @@ def standard_picker_all(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def prepare_standards_from(spark: SparkSession, tables_dir: str, materials: DataFrame) -> DataFrame:
     return T.prepare_standards(standard_exports(spark, tables_dir), materials)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+MATERIALS_PROJECT_SQL = """
+SELECT row_id, coalesce(link, '') AS link, coalesce(resource_title, '') AS resource_title,
+       coalesce(description, '') AS description, coalesce(subject, '') AS subject,
+       coalesce(resource_type, '') AS resource_type
+FROM material_exports
+"""
+
+LINK_CLEANUP_SQL = f"""
+SELECT row_id, CASE WHEN s IS NULL OR s = '' OR lower(s) = 'nan' THEN NULL ELSE s END AS link
+FROM (SELECT row_id, {strip_sql('link')} AS s FROM material_exports)
+"""
+
+DESCRIPTION_SNIPPET_SQL = f"""
+WITH t AS (
+  SELECT row_id,
+         CASE WHEN description IS NULL THEN ''
+              ELSE {strip_sql(f"regexp_replace(description, '{WS}+', ' ', 'g')")} END AS s
+  FROM material_exports)
+SELECT row_id,
+       CASE WHEN length(s) <= 280 THEN s
+            ELSE regexp_replace(substring(s, 1, 279), ' [^ ]*$', '') || '…' END AS snippet
+FROM t
+"""
+
+KEYWORD_PREVIEW_SQL = f"""
+WITH t AS (
+  SELECT row_id,
+         list_filter(list_transform(string_split(coalesce(keywords, ''), ','), lambda x: {strip_sql('x')}),
+                     lambda x: x <> '') AS k
+  FROM material_exports)
+SELECT row_id,
+       array_to_string(list_slice(k, 1, 6), ' · ') || CASE WHEN len(k) > 6 THEN ' …' ELSE '' END AS keyword_preview
+FROM t
+"""
+
+CYCLE_COERCE_SQL = f"""
+SELECT row_id, CASE WHEN regexp_full_match(s, '{NUMBER}') THEN CAST(CAST(s AS DOUBLE) AS BIGINT) END AS cycle
+FROM (SELECT row_id, {strip_sql('cyklus')} AS s FROM standard_exports)
+"""
+
+STANDARD_CYCLE_REJECTS_SQL = f"""
+SELECT row_id, id, cyklus
+FROM (SELECT row_id, id, cyklus, {strip_sql('cyklus')} AS s FROM standard_exports)
+WHERE s IS NOT NULL AND s <> '' AND NOT regexp_full_match(s, '{NUMBER}')
+"""
+
+STANDARDS_CONSOLIDATE_SQL = f"""
+SELECT id,
+       coalesce(arg_min(p, row_id) FILTER (WHERE p <> ''), '') AS predmet,
+       coalesce(arg_min(t, row_id) FILTER (WHERE t <> ''), '') AS typ,
+       coalesce(arg_min(d, row_id) FILTER (WHERE d <> ''), '') AS definicia,
+       CAST(CAST(arg_min(c, row_id) FILTER (WHERE regexp_full_match(c, '{NUMBER}')) AS DOUBLE) AS BIGINT) AS cyklus
+FROM (SELECT row_id, id, {strip_sql('predmet')} AS p, {strip_sql('typ')} AS t,
+             {strip_sql('definicia')} AS d, {strip_sql('cyklus')} AS c
+      FROM standard_exports WHERE id IS NOT NULL)
+GROUP BY id
+"""
+
+STANDARDS_MERGE_LABELS_SQL = f"""
+WITH lines AS (
+  SELECT row_id, id, {strip_sql('komponent')} AS k, {strip_sql('tematicky_celok')} AS t,
+         {strip_sql('typ_standardu')} AS s
+  FROM standard_exports WHERE id IS NOT NULL),
+ids AS (SELECT DISTINCT id FROM lines),
+kk AS (SELECT id, string_agg(k, ' · ' ORDER BY f) AS component
+       FROM (SELECT id, k, min(row_id) AS f FROM lines WHERE k <> '' GROUP BY id, k) GROUP BY id),
+tt AS (SELECT id, string_agg(t, ' · ' ORDER BY f) AS topic
+       FROM (SELECT id, t, min(row_id) AS f FROM lines WHERE t <> '' GROUP BY id, t) GROUP BY id),
+ss AS (SELECT id, string_agg(s, ' · ' ORDER BY f) AS standard_subtype
+       FROM (SELECT id, s, min(row_id) AS f FROM lines WHERE s <> '' GROUP BY id, s) GROUP BY id)
+SELECT ids.id, coalesce(component, '') AS component, coalesce(topic, '') AS topic,
+       coalesce(standard_subtype, '') AS standard_subtype
+FROM ids LEFT JOIN kk USING (id) LEFT JOIN tt USING (id) LEFT JOIN ss USING (id)
+"""

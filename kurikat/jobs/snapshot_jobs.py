@@ -75,3 +75,29 @@ def snapshot_refresh(spark: SparkSession, material_paths, standard_paths, snapsh
 
 def standards_from_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_standards(standard_exports(spark, tables_dir), prepared_materials(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+SNAPSHOT_AUDIT_SQL = """
+WITH m AS (
+  SELECT build_id, snapshot_dir, manifest,
+         json_valid(manifest) AND json_type(manifest) = 'OBJECT' AS is_object
+  FROM snapshot_manifests),
+h AS (
+  SELECT *, is_object
+            AND coalesce(json_type(manifest, '$.schema_version') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false)
+            AND CAST(json_extract(manifest, '$.schema_version') AS DOUBLE) = 1 AS head_ok
+  FROM m WHERE is_object
+  UNION ALL
+  SELECT *, false AS head_ok FROM m WHERE NOT is_object),
+e AS (SELECT h.*, v.name FROM h, (VALUES ('materials.parquet'), ('standards.parquet')) v(name)),
+c AS (
+  SELECT e.build_id,
+         CASE WHEN NOT e.head_ok THEN false
+              ELSE coalesce(json_type(e.manifest, '$.outputs."' || e.name || '".size') IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT'), false)
+                   AND coalesce(CAST(json_extract(e.manifest, '$.outputs."' || e.name || '".size') AS DOUBLE) = f.size_bytes, false)
+         END AS ok
+  FROM e LEFT JOIN snapshot_files f ON f.path = e.snapshot_dir || '/' || e.name)
+SELECT build_id, bool_and(ok) AS valid FROM c GROUP BY build_id
+"""
