@@ -106,3 +106,19 @@ def used_comma_fallback(c) -> Column:
 def split_keywords(c) -> Column:
     """Split a comma-separated cell into stripped, non-blank items; null gives []."""
     return clean_items(F.split(F.coalesce(_col(c), F.lit("")), ",", -1))
+
+
+def explode_items(df, array, alias: str, *keep, position: str | None = None):
+    """One row per item of ``array`` (a row with [] gives none), keeping the ``keep`` columns;
+    with ``position``, also the item's 1-based position.
+
+    Written as ``explode_outer`` plus a null filter on the item: for a plain ``explode`` Spark
+    infers a non-empty filter on the array and pushes it below exchanges, which evaluates a
+    UDF-made array twice. Items of decoded arrays are never null.
+    """
+    if position:
+        out = df.select(*keep, F.posexplode_outer(array).alias("_pos", alias))
+        out = out.withColumn(position, (F.col("_pos") + 1).cast("int")).drop("_pos")
+    else:
+        out = df.select(*keep, F.explode_outer(array).alias(alias))
+    return out.filter(F.col(alias).isNotNull())

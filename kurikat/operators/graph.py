@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kurikat.session import shared_dir
+from kurikat.functions.lists import explode_items
 
 MAX_ROUNDS = 100
 
@@ -27,13 +28,13 @@ def cooccurrence(materials: DataFrame) -> DataFrame:
             lambda a, i: F.transform(F.slice(ids, i + 2, F.size(ids)), lambda b: F.struct(a.alias("id_a"), b.alias("id_b"))),
         )
     )
-    exploded = materials.select(F.explode(pairs).alias("p")).select("p.id_a", "p.id_b")
+    exploded = explode_items(materials, pairs, "p").select("p.id_a", "p.id_b")
     return exploded.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("long").alias("materials"))
 
 
 def connected_groups(materials: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """id, group_id (smallest id of its component) and group_size for every listed ID."""
-    memberships = materials.select("row_id", F.explode(F.array_distinct("_standard_ids")).alias("id"))
+    memberships = explode_items(materials, F.array_distinct("_standard_ids"), "id", "row_id")
     return components(memberships, max_rounds)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from kurikat.functions.text import collapse_whitespace, strip
 from kurikat.operators.graph import components
+from kurikat.functions.lists import explode_items
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}_-]+"
 HASH_FEATURES = 1 << 16
@@ -67,7 +68,7 @@ def infer_subjects(materials: DataFrame, holdout_modulus: int = 10) -> DataFrame
 
 def _tokens(materials: DataFrame) -> DataFrame:
     words = F.array_distinct(F.filter(F.split(F.col("_search_text"), TOKEN_PATTERN), lambda w: F.length(w) >= 3))
-    return materials.select("row_id", F.explode(words).alias("token"))
+    return explode_items(materials, words, "token", "row_id")
 
 
 def suggest_standards(
@@ -88,7 +89,7 @@ def suggest_standards(
     vocab = doc_freq.filter(F.col("df") <= max_token_share * n_tagged).select("token")
     vocab_size = vocab.count()
     tagged_tokens = _tokens(tagged).join(vocab, "token")
-    edges = tagged.select("row_id", F.explode(F.array_distinct("_standard_ids")).alias("id"))
+    edges = explode_items(tagged, F.array_distinct("_standard_ids"), "id", "row_id")
     per_standard = edges.groupBy("id").agg(F.count(F.lit(1)).alias("n_s"))
     pair_counts = tagged_tokens.join(edges, "row_id").groupBy("token", "id").agg(F.count(F.lit(1)).alias("c"))
     token_totals = tagged_tokens.join(edges, "row_id").groupBy("id").agg(F.count(F.lit(1)).alias("tokens_s"))

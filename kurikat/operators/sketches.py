@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kurikat.operators.taxonomy import link_counts
+from kurikat.functions.lists import explode_items
 
 # Relative standard deviation of the distinct-count sketch; 2% error is four deviations.
 DISTINCT_RSD = 0.005
@@ -25,7 +26,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def link_totals_approx(materials: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    ids = materials.select(F.explode("_standard_ids").alias("id"))
+    ids = explode_items(materials, F.col("_standard_ids"), "id")
     return ids.agg(
         F.count(F.lit(1)).cast("long").alias("linked_standard_references"),
         F.approx_count_distinct("id", rsd).cast("double").alias("unique_linked_standards_est"),
@@ -60,7 +61,7 @@ def top_linked_standards_approx(materials: DataFrame, phi: float = 0.001, eps: f
         raise ValueError("need 0 < eps < phi")
     capacity = math.ceil(1 / eps)
     n_total = materials.agg(F.coalesce(F.sum(F.size("_standard_ids")), F.lit(0))).collect()[0][0]
-    ids = materials.select(F.explode("_standard_ids").alias("id"))
+    ids = explode_items(materials, F.col("_standard_ids"), "id")
     summaries = ids.mapInPandas(_misra_gries(capacity), "id string, n long")
     merged = summaries.groupBy("id").agg(F.sum("n").alias("est_count"))
     return merged.filter(F.col("est_count") >= F.lit((phi - eps) * n_total)).select("id", F.col("est_count").cast("long"))

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from kurikat.functions.display import LABEL_SEPARATOR, option_label
 from kurikat.functions.text import _col, fold, strip
 from kurikat.operators.ordering import number_rows
+from kurikat.session import shared_dir
+from kurikat.functions.lists import explode_items
 
 REQUIRED_STANDARD_COLUMNS = ["id", "predmet", "cyklus", "typ", "definicia"]
 # Optional label columns of the standards export -> names in the prepared table.
@@ -66,17 +68,15 @@ def cycle_rejects(standards: DataFrame) -> DataFrame:
 
 def standard_edges(materials: DataFrame) -> DataFrame:
     """One row per listed standard ID: row_id, 1-based position in the list, id."""
-    return materials.select("row_id", F.posexplode("_standard_ids").alias("pos", "id")).select(
-        "row_id", (F.col("pos") + 1).cast("int").alias("position"), "id"
+    return explode_items(materials, F.col("_standard_ids"), "id", "row_id", position="position").select(
+        "row_id", "position", "id"
     )
 
 
 def link_counts(materials: DataFrame) -> DataFrame:
     """Occurrences of every listed ID (repeats within a row count); unknown IDs included."""
-    return (
-        materials.select(F.explode("_standard_ids").alias("id"))
-        .groupBy("id")
-        .agg(F.count(F.lit(1)).alias("material_count"))
+    return explode_items(materials, F.col("_standard_ids"), "id").groupBy("id").agg(
+        F.count(F.lit(1)).alias("material_count")
     )
 
 
@@ -91,7 +91,7 @@ def link_totals(materials: DataFrame) -> DataFrame:
 
 def linked_standards(standards: DataFrame, materials: DataFrame) -> DataFrame:
     """Raw standard lines whose exact ID some material lists (a semi join on the linked IDs)."""
-    linked = materials.select(F.explode("_standard_ids").alias("id")).distinct()
+    linked = explode_items(materials, F.col("_standard_ids"), "id").distinct()
     return standards.join(linked, "id", "left_semi")
 
 
@@ -108,7 +108,7 @@ def standard_usage(standards: DataFrame, materials: DataFrame) -> DataFrame:
 
 def unknown_standard_refs(materials: DataFrame, standards: DataFrame) -> DataFrame:
     """Listed IDs that no standard line defines: occurrences and distinct listing rows."""
-    edges = materials.select("row_id", F.explode("_standard_ids").alias("id"))
+    edges = explode_items(materials, F.col("_standard_ids"), "id", "row_id")
     per_row = edges.groupBy("id", "row_id").agg(F.count(F.lit(1)).alias("n"))
     refs = per_row.groupBy("id").agg(
         F.sum("n").cast("long").alias("occurrences"), F.count(F.lit(1)).cast("long").alias("materials")
@@ -119,7 +119,7 @@ def unknown_standard_refs(materials: DataFrame, standards: DataFrame) -> DataFra
 def unlinked_standards(standards: DataFrame, materials: DataFrame) -> DataFrame:
     """Standard IDs no material lists, with their line counts."""
     lines = standards.filter(F.col("id").isNotNull()).groupBy("id").agg(F.count(F.lit(1)).cast("long").alias("lines"))
-    linked = materials.select(F.explode("_standard_ids").alias("id"))
+    linked = explode_items(materials, F.col("_standard_ids"), "id")
     return lines.join(linked, "id", "left_anti")
 
 
@@ -194,7 +194,10 @@ def standards_search_text(prepared: DataFrame) -> Column:
 
 def prepare_standards(standards: DataFrame, materials: DataFrame) -> DataFrame:
     """Linked standard lines merged into one row per ID with link counts and folded search text."""
-    counts = link_counts(materials)
+    # One row per linked ID (taxonomy-sized): computed once and checkpointed, because it is used
+    # three times below and each use would otherwise decode the materials' lists again.
+    shared_dir(materials.sparkSession)
+    counts = link_counts(materials).checkpoint(eager=True)
     lines = standards.join(counts.select("id"), "id", "left_semi")
     merged = consolidate(lines).join(merge_labels(lines), "id").join(counts, "id")
     out = merged.select(

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from kurikat.functions.lists import decode_list
+from kurikat.functions.lists import decode_list, explode_items
 from kurikat.functions.text import fold, strip
 from kurikat.operators.ordering import max_before
 from kurikat.operators.prepare import PREPARED_MATERIAL_COLUMNS, prepare_materials
@@ -90,7 +90,7 @@ def prepare_materials_stream(spark: SparkSession, source_dir: str, table_dir: st
 
 def _link_stream(spark: SparkSession, source_dir: str) -> DataFrame:
     lines = file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
-    return lines.select(F.explode(decode_list("standard")).alias("id"))
+    return explode_items(lines, decode_list("standard"), "id")
 
 
 def link_counts_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
