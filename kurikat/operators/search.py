@@ -49,13 +49,12 @@ def standard_predicate(standard_id: str | None) -> Column | None:
 
 
 def _apply(df: DataFrame, *predicates: Column | None) -> DataFrame:
-    active = [p for p in predicates if p is not None]
-    if not active:
-        return df
-    cond = active[0]
-    for p in active[1:]:
-        cond = cond & p
-    return df.filter(F.coalesce(cond, F.lit(False)))
+    """Apply the active predicates as separate conjuncts (a null result drops the row), so each
+    one that Parquet supports is pushed into the scan."""
+    for p in predicates:
+        if p is not None:
+            df = df.filter(p)
+    return df
 
 
 def text_search(materials: DataFrame, query: str | None) -> DataFrame:
