@@ -7,9 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.jobs.common import prepared_materials
 from kurikat.operators.prepare import PREPARED_MATERIAL_COLUMNS
-from kurikat.operators.taxonomy import prepare_standards
 from kurikat.plans import build as B
 from kurikat.session import scratch_path
 from kurikat.sources import snapshot as snap
@@ -73,10 +71,6 @@ def snapshot_refresh(spark: SparkSession, material_paths, standard_paths, snapsh
     return B.refresh_snapshot(spark, material_paths, standard_paths, snapshot_root)
 
 
-def standards_from_prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepare_standards(standard_exports(spark, tables_dir), prepared_materials(spark, tables_dir))
-
-
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 SNAPSHOT_AUDIT_SQL = """

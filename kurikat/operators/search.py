@@ -17,10 +17,6 @@ from kurikat.functions.text import fold_query
 from kurikat.operators.ordering import number_rows, page_of
 
 
-def _present(values: Sequence[str] | None) -> list[str]:
-    return [v for v in (values or []) if v is not None and v != ""]
-
-
 def text_predicate(folded: str) -> Column | None:
     """Literal substring test on the folded search text; None (no filter) for an empty query."""
     if not folded:
@@ -108,10 +104,6 @@ def rank_order(folded: str) -> list[Column]:
     return [F.col("title_hit").desc()] + browse_order()
 
 
-def with_title_hit(df: DataFrame, query: str | None) -> DataFrame:
-    return df.withColumn("title_hit", title_hit(fold_query(query)))
-
-
 def catalog_search(
     materials: DataFrame,
     query: str | None = None,

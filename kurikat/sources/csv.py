@@ -10,8 +10,6 @@ order inside that task, and scale comes from many files.
 
 from __future__ import annotations
 
-import csv
-import io
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -143,13 +141,3 @@ def with_export_order(lines: DataFrame) -> DataFrame:
 
     numbered = number_rows(lines, [F.col("file").asc(), F.col("line").asc()], name="_ordinal")
     return numbered.withColumn("row_id", F.col("_ordinal") - 1).drop("_ordinal")
-
-
-def write_csv_lines(rows, columns: Sequence[str]) -> str:
-    """Format rows as CSV text with a header, quoting as needed (a small helper for writers)."""
-    buf = io.StringIO()
-    w = csv.writer(buf, lineterminator="\n")
-    w.writerow(columns)
-    for r in rows:
-        w.writerow(["" if v is None else v for v in r])
-    return buf.getvalue()

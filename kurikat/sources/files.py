@@ -54,7 +54,3 @@ def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return _binary(spark, paths).select(
         "path", F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified_at")
     )
-
-
-def file_name(path_col) -> F.Column:
-    return F.element_at(F.split(path_col, "/"), -1)
