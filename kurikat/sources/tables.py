@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kurikat.session import spread
+
 MATERIAL_EXPORTS = "material_exports"
 STANDARD_EXPORTS = "standard_exports"
 CATALOG_SEARCHES = "catalog_searches"
@@ -17,7 +19,9 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def material_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, MATERIAL_EXPORTS)
+    """The materials export, spread over the cluster when it arrives as too few file splits
+    (every job on it does per-row text work)."""
+    return spread(read_table(spark, base_dir, MATERIAL_EXPORTS))
 
 
 def standard_exports(spark: SparkSession, base_dir: str) -> DataFrame:
