@@ -8,6 +8,8 @@ the JVM and can push ``contains`` filters into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,18 +73,30 @@ def materials_search_text(raw: DataFrame, key: str = "row_id") -> DataFrame:
     )
 
 
-def prepare_materials(raw: DataFrame, key: str = "row_id", source: str = "materials") -> DataFrame:
-    """Raw material lines -> prepared materials, one row per input row (a narrow, map-only stage)."""
+def prepare_materials(
+    raw: DataFrame,
+    key: str = "row_id",
+    source: str = "materials",
+    fill_nulls: bool = True,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Raw material lines -> prepared materials, one row per input row (a narrow, map-only stage).
+
+    ``fill_nulls=False`` keeps missing display strings as null (they then sort after every
+    title and offer no '' subject); ``keep`` carries extra input columns through unchanged.
+    """
     check_columns(raw, REQUIRED_MATERIAL_COLUMNS, source)
     raw = _with_optional(raw, "resource_type")
+    display = [F.coalesce(F.col(c), F.lit("")).alias(c) if fill_nulls else F.col(c) for c in DISPLAY_COLUMNS]
     return raw.select(
         F.col(key).alias("row_id"),
-        *[F.coalesce(F.col(c), F.lit("")).alias(c) for c in DISPLAY_COLUMNS],
+        *display,
         decode_list("cyklus").alias("_cycles"),
         decode_list("standard").alias("_standard_ids"),
         split_keywords("keywords").alias("_keyword_list"),
         search_text(F.col("resource_title"), F.col("description")).alias("_search_text"),
         fold("resource_title").alias("_title_norm"),
+        *[F.col(c) for c in keep],
     )
 
 

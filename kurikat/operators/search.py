@@ -93,8 +93,9 @@ def title_hit(folded: str) -> Column:
 
 
 def browse_order() -> list[Column]:
-    """Title by code point (missing titles are '' and come first), then row_id."""
-    return [F.col("resource_title").asc(), F.col("row_id").asc()]
+    """Title by code point, then row_id. Missing titles are '' and come first, or, in a table
+    prepared without filling nulls, are null and come last."""
+    return [F.col("resource_title").asc_nulls_last(), F.col("row_id").asc()]
 
 
 def rank_order(folded: str) -> list[Column]:

@@ -9,6 +9,7 @@ from kurikat.functions import display as D
 from kurikat.functions.lists import decode_list, split_keywords
 from kurikat.functions.text import fold, fold_text, strip
 from kurikat.operators import search as S
+from kurikat.operators.prepare import prepare_materials
 from kurikat.operators import taxonomy as T
 
 
@@ -135,6 +136,33 @@ def test_search_golden(five, request_args, expected):
     assert ids(S.catalog_search(five, **request_args)) == expected
 
 
+@pytest.fixture(scope="module")
+def five_unfilled(spark, five):
+    raw = spark.createDataFrame(
+        [
+            (1, "Zlomky", "Úvod", "MAT", "['1', '2']", "['A', 'A', 'B']"),
+            (2, "Delenie", "Aj zlomky, 50%", "MAT", "['2']", "['A']"),
+            (3, "Čítanie", "Ľudová rozprávka", "SJL", "['1']", "['B', 'X']"),
+            (4, None, "ZLOMKY", None, "[]", "[]"),
+            (5, "abeceda", None, "SJL", "['3']", "[]"),
+        ],
+        "row_id long, resource_title string, description string, subject string, cyklus string, standard string",
+    ).withColumn("keywords", F.lit(None).cast("string")).withColumn("link", F.lit(None).cast("string"))
+    return prepare_materials(raw, fill_nulls=False)
+
+
+@pytest.mark.parametrize(
+    "request_args,expected",
+    [(dict(query=""), [2, 1, 5, 3, 4]), (dict(query=" ZLÓMKY "), [1, 2, 4]), (dict(cycles=["1", "3"]), [1, 5, 3])],
+)
+def test_search_unfilled_golden(five_unfilled, request_args, expected):
+    assert ids(S.catalog_search(five_unfilled, **request_args)) == expected
+
+
+def test_search_unfilled_page(five_unfilled):
+    assert ids(S.search_page(five_unfilled, 2, 2)) == [5, 3]
+
+
 def test_search_page_golden(five):
     assert ids(S.search_page(five, 2, 2)) == [1, 5]
     assert ids(S.search_page(five, 9, 2)) == []
