@@ -95,6 +95,7 @@ def test_links(spark):
 
 @pytest.fixture(scope="module")
 def five(spark):
+    # Made up for the test: five materials covering a missing title, subject and description.
     rows = [
         (1, "Zlomky", "Úvod", "MAT", ["1", "2"], ["A", "A", "B"]),
         (2, "Delenie", "Aj zlomky, 50%", "MAT", ["2"], ["A"]),
@@ -171,6 +172,7 @@ def test_search_page_golden(five):
 
 
 def test_standards_golden(spark, five):
+    # Made up for the test: standard lines with blanks, a non-numeric cycle and padded labels.
     std = spark.createDataFrame(
         [
             (1, "A", " ", "x", "t1", None, "k2"),

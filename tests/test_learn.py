@@ -53,6 +53,8 @@ def test_near_duplicates_built_rows(spark):
     def text(n):
         return " ".join(rnd.choice(words) + str(rnd.randint(0, 999)) for _ in range(n))
 
+    # Made up for the test: random word texts with an exact copy, a case and spacing variant,
+    # a small edit and unrelated rows.
     base = text(120)
     other = text(120)
     rows = [

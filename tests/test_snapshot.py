@@ -29,6 +29,8 @@ def write(path, text, bom=False):
 
 
 def materials_csv(workdir, name="m1.csv", bom=True):
+    # Made up for the test: odd cells on purpose (doubled quotes, a quoted newline, a backslash,
+    # padded NaN, missing-value tokens) behind a byte-order mark.
     body = (
         MAT_HEADER
         + '"Zlomky ""A""","line one\nline two",MAT,"[\'1\', \'2\']","a, b","[\'A\', \'B\']", NaN ,video\n'
@@ -39,6 +41,7 @@ def materials_csv(workdir, name="m1.csv", bom=True):
 
 
 def standards_csv(workdir, name="s.csv"):
+    # Made up for the test: one ID on scattered lines that disagree, and a non-numeric cycle.
     body = (
         "id,predmet,cyklus,typ,definicia,komponent,tematický celok,typ štandardu\n"
         "A, MAT ,2.0,t1,Prvá,k1,T,S\n"
@@ -166,6 +169,7 @@ def test_snapshot_audit_tables(spark, tables):
 
 
 def test_audit_damaged_manifests(spark):
+    # Made up for the test: one valid manifest and damaged variants of it.
     good = {"schema_version": 1, "outputs": {"materials.parquet": {"size": 10}, "standards.parquet": {"size": 5}}}
     docs = {
         1: json.dumps(good),

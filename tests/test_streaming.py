@@ -20,6 +20,7 @@ T0 = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
 
 
 def material_rows(start, n, file, late=()):
+    # Made up for the test: export lines, some exported days before earlier ones.
     rows = []
     for i in range(start, start + n):
         ts = T0 + dt.timedelta(hours=6 * i)
@@ -120,6 +121,7 @@ def test_export_arrivals(spark, folders):
 
 
 def request_rows(start, n, late=()):
+    # Made up for the test: logged requests, two of them arriving late.
     rows = []
     for i in range(start, start + n):
         ts = T0 + dt.timedelta(hours=5 * i)
