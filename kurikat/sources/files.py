@@ -26,11 +26,12 @@ def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     files = _binary(spark, paths)
+    path = F.regexp_replace("path", r"^file:/+", "/").alias("path")
     small = files.filter(F.col("length") <= MAX_DIGEST_BYTES).select(
-        "path", F.col("length").alias("size"), F.sha2(F.col("content"), 256).alias("sha256")
+        path, F.col("length").alias("size"), F.sha2(F.col("content"), 256).alias("sha256")
     )
     large = files.filter(F.col("length") > MAX_DIGEST_BYTES).select(
-        "path", F.col("length").alias("size"), F.lit(None).cast("string").alias("sha256")
+        path, F.col("length").alias("size"), F.lit(None).cast("string").alias("sha256")
     )
     result = small.unionByName(large)
     # File scans skip zero-byte files. A named path that exists (else the scan fails) but
