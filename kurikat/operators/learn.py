@@ -3,9 +3,9 @@
 * Subject inference trains Spark ML's multinomial Naive Bayes on hashed tokens of the folded
   text, the standard IDs and the keywords of materials with a known subject (one distributed
   aggregation per label), and predicts for held-out rows and rows without a subject.
-* Standard suggestions use the same Naive Bayes idea with one class per standard, kept sparse:
-  (token, standard) co-occurrence counts come from joins and aggregations, so only pairs that
-  occur are stored, and scoring joins each untagged material's tokens to those counts.
+* Standard suggestions rank, for a material without links, the standards most often linked by
+  tagged materials of the same subject and education cycle (keyed aggregation and one join),
+  with the overall most linked standards as a low-weight fallback.
 * Near duplicates compare MinHash signatures (one vectorized UDF per batch of texts) in LSH
   bands. Every text in a band bucket is linked to the bucket's smallest member only (never
   all pairs), the link is kept when the signatures agree enough, and clusters are connected
@@ -66,47 +66,37 @@ def infer_subjects(materials: DataFrame, holdout_modulus: int = 10) -> DataFrame
     return named.select("row_id", "held_out", "predicted_subject")
 
 
-def _tokens(materials: DataFrame) -> DataFrame:
-    words = F.array_distinct(F.filter(F.split(F.col("_search_text"), TOKEN_PATTERN), lambda w: F.length(w) >= 3))
-    return explode_items(materials, words, "token", "row_id")
+def _subject_cycles(df: DataFrame, *keep: str) -> DataFrame:
+    """One row per (material, distinct cycle) with the stripped subject ('' for none)."""
+    cycles = F.array_distinct("_cycles")
+    keyed = F.when(F.size(cycles) > 0, cycles).otherwise(F.array(F.lit("")))
+    return explode_items(
+        df, keyed, "cycle", "row_id", F.coalesce(strip(F.col("subject")), F.lit("")).alias("subject_key"), *keep
+    )
 
 
-def suggest_standards(
-    materials: DataFrame, k: int = 3, smoothing: float = 1.0, max_token_share: float = 0.5
-) -> DataFrame:
-    """row_id, rank, id, score: the k most likely standard IDs for materials that list none.
+def suggest_standards(materials: DataFrame, k: int = 3) -> DataFrame:
+    """row_id, rank, id, score: the k standard IDs most likely for each material that lists none.
 
-    Naive Bayes over distinct tokens: score(s) = log P(s) + sum over the material's tokens of
-    log P(token | s), with add-``smoothing``. Tokens found in more than ``max_token_share`` of the
-    tagged materials carry almost no information and are not used as features.
+    Learned from tagged materials: a standard scores, for a material, the number of tagged
+    materials of the same subject and education cycle that list it (summed over the material's
+    cycles). The k standards linked by most tagged materials overall are added to every
+    material with a weight below one, so they fill in where a subject or cycle has no history.
+    Every join fans out at most by the standards of one subject and cycle, plus k.
     """
     tagged = materials.filter(F.size("_standard_ids") > 0)
     untagged = materials.filter(F.size("_standard_ids") == 0)
-    n_tagged = tagged.count()
-    if n_tagged == 0:
-        return materials.sparkSession.createDataFrame([], "row_id long, rank int, id string, score double")
-    doc_freq = _tokens(tagged).groupBy("token").agg(F.count(F.lit(1)).alias("df"))
-    vocab = doc_freq.filter(F.col("df") <= max_token_share * n_tagged).select("token")
-    vocab_size = vocab.count()
-    tagged_tokens = _tokens(tagged).join(vocab, "token")
-    edges = explode_items(tagged, F.array_distinct("_standard_ids"), "id", "row_id")
-    per_standard = edges.groupBy("id").agg(F.count(F.lit(1)).alias("n_s"))
-    pair_counts = tagged_tokens.join(edges, "row_id").groupBy("token", "id").agg(F.count(F.lit(1)).alias("c"))
-    token_totals = tagged_tokens.join(edges, "row_id").groupBy("id").agg(F.count(F.lit(1)).alias("tokens_s"))
-    prior = per_standard.join(token_totals, "id", "left").select(
-        "id",
-        F.log(F.col("n_s") / F.lit(n_tagged)).alias("log_prior"),
-        F.log(F.lit(smoothing) / (F.coalesce("tokens_s", F.lit(0)) + F.lit(smoothing * vocab_size))).alias("log_unseen"),
-    )
-    lift = pair_counts.select("token", "id", F.log((F.col("c") + smoothing) / F.lit(smoothing)).alias("lift"))
-    doc_tokens = _tokens(untagged).join(vocab, "token")
-    sizes = doc_tokens.groupBy("row_id").agg(F.count(F.lit(1)).alias("n_tokens"))
-    evidence = doc_tokens.join(lift, "token").groupBy("row_id", "id").agg(F.sum("lift").alias("lift"))
-    scored = (
-        evidence.join(prior, "id")
-        .join(sizes, "row_id")
-        .withColumn("score", F.col("log_prior") + F.col("n_tokens") * F.col("log_unseen") + F.col("lift"))
-    )
+    tagged_keys = _subject_cycles(tagged, "_standard_ids")
+    history = explode_items(tagged_keys, F.array_distinct("_standard_ids"), "id", "subject_key", "cycle")
+    group_counts = history.groupBy("subject_key", "cycle", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
+    by_group = _subject_cycles(untagged).join(group_counts, ["subject_key", "cycle"]).select("row_id", "id", "score")
+    overall = explode_items(tagged, F.array_distinct("_standard_ids"), "id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
+    # A top-k list by design: at most k rows, each weighted below one so group evidence wins.
+    top = overall.orderBy(F.col("n").desc(), F.col("id").asc()).limit(k)
+    total = F.sum("n").over(Window.partitionBy(F.lit(1)))
+    fallback_ids = top.select("id", (F.col("n") / (total + F.lit(1))).alias("score"), F.lit(1).alias("_all"))
+    fallback = untagged.select("row_id", F.lit(1).alias("_all")).join(F.broadcast(fallback_ids), "_all").drop("_all")
+    scored = by_group.unionByName(fallback).groupBy("row_id", "id").agg(F.sum("score").alias("score"))
     w = Window.partitionBy("row_id").orderBy(F.col("score").desc(), F.col("id").asc())
     # row_number with a literal bound: Spark keeps only k rows per material before the shuffle.
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
