@@ -54,7 +54,9 @@ def spread(df, min_partitions: int | None = None):
     """Round-robin repartition a frame that has fewer partitions than the cluster's parallelism,
     before per-row Python work (a single large input file is otherwise one task). Frames that
     are already spread, as inputs of many files are, pass through without a shuffle."""
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        current = df.rdd.getNumPartitions()
+    except Exception:  # sessions without the RDD API: leave partitioning to Spark
+        return df
+    return df.repartition(target) if current < target else df
