@@ -3,9 +3,9 @@
 Co-occurrence pairs are generated per material from its own (distinct, sorted) ID list on the
 JVM, so the work per row is quadratic only in that row's list length, and counted with partial
 aggregation. Connected components use min-label propagation over the material-ID bipartite
-graph: each round is two keyed aggregations (a hub ID is absorbed by partial aggregation) and
-the labels are checkpointed every round, so lineage stays short and a lost executor recomputes
-one round only.
+graph: each round is two keyed aggregations (a hub ID is absorbed by partial aggregation) plus
+a pointer-jumping join (a label takes its own label's label), and the labels are checkpointed
+every round, so lineage stays short and a lost executor recomputes one round only.
 """
 
 from __future__ import annotations
@@ -47,10 +47,13 @@ def components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFram
     labels = edges.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
     for _ in range(max_rounds):
         row_label = edges.join(labels, "id").groupBy("row_id").agg(F.min("label").alias("row_label"))
+        spread_labels = edges.join(row_label, "row_id").groupBy("id").agg(F.min("row_label").alias("label"))
+        # Pointer jumping: a label is itself a node of the component, so take its label too
+        # when smaller; chains then shorten geometrically instead of by one link per round.
+        hop = spread_labels.select(F.col("id").alias("label"), F.col("label").alias("_hop"))
         new = (
-            edges.join(row_label, "row_id")
-            .groupBy("id")
-            .agg(F.min("row_label").alias("label"))
+            spread_labels.join(hop, "label", "left")
+            .select("id", F.least(F.col("label"), F.coalesce(F.col("_hop"), F.col("label"))).alias("label"))
             .checkpoint(eager=True)
         )
         changed = new.join(labels.withColumnRenamed("label", "old"), "id").filter(F.col("label") != F.col("old")).limit(1).count()
