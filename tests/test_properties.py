@@ -85,3 +85,30 @@ def test_order_and_partitioning_change_nothing(spark, rows, parts):
     moved = std.orderBy(F.rand(7)).repartition(parts)
     assert sorted(consolidate(std).collect()) == sorted(consolidate(moved).collect())
     assert sorted(merge_labels(std).collect()) == sorted(merge_labels(moved).collect())
+
+
+_cell_text = st.one_of(
+    st.text(alphabet=st.sampled_from(list('ab ,"\\\n\r\tčŽ;\'[]ﬁ')), max_size=10),
+    st.sampled_from(["NA", "null", " NaN ", "None", "n/a"]),
+)
+
+
+@FAST
+@given(rows=st.lists(st.lists(_cell_text, min_size=8, max_size=8), min_size=1, max_size=40))
+def test_csv_cells_round_trip(spark, rows):
+    import csv
+    import os
+    import tempfile
+
+    from kurikat.sources.csv import MISSING_VALUE_TOKENS, read_material_csv
+
+    header = ["resource_title", "description", "subject", "cyklus", "keywords", "standard", "link", "resource_type"]
+    path = os.path.join(tempfile.mkdtemp(prefix="kurikat-csv-"), "export.csv")
+    with open(path, "w", encoding="utf-8", newline="") as fh:
+        w = csv.writer(fh, lineterminator="\n")
+        w.writerow(header)
+        w.writerows(rows)
+    got = read_material_csv(spark, [path]).orderBy("line").collect()
+    assert [r.line for r in got] == list(range(1, len(rows) + 1))
+    for r, cells in zip(got, rows):
+        assert [r[c] for c in header] == [None if v == "" or v in MISSING_VALUE_TOKENS else v for v in cells]
