@@ -218,23 +218,58 @@ def search_request_stream(
     return latest(spark.read.parquet(log_dir), ["request_id"], ["match_count", "page_count", "page_in_range"])
 
 
+def _last_watermark(query: StreamingQuery, log_dir: str, spark: SparkSession):
+    """The event-time watermark after this run, kept in a small log so a run with no new data
+    still knows it. Returns a timestamp string or None before any data."""
+    progress = query.lastProgress or {}
+    mark = (progress.get("eventTime") or {}).get("watermark")
+    log = f"{log_dir}/_watermark"
+    if mark:
+        batch = int(progress.get("batchId", 0))
+        spark.createDataFrame([(batch, mark)], "_batch long, watermark string").write.mode("append").parquet(log)
+        return mark
+    if _exists(spark, log):
+        row = spark.read.parquet(log).orderBy(F.col("_batch").desc()).limit(1).collect()
+        return row[0].watermark if row else None
+    return None
+
+
 def search_demand_daily(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str, late_days: int = 7) -> DataFrame:
     """Requests per UTC day and folded query; requests up to ``late_days`` late still count.
 
-    Day windows are keyed state with an event-time watermark, so a day's state is dropped once
-    no request can still arrive for it; every micro-batch logs the days it changed.
+    Day windows are keyed state with an event-time watermark ``late_days`` behind the latest
+    request: a day is emitted once, with its final count, when no request can still arrive for
+    it (append mode into the exactly-once file sink), and its state is dropped. The returned
+    table adds the days still open at the end of the input, counted from the recent tail of
+    the source (a time filter pushed into the scan), so it covers every request.
     """
+    complete_dir = f"{log_dir}/complete"
     stream = file_stream(spark, source_dir, CATALOG_SEARCH_SCHEMA).withWatermark("requested_at", f"{late_days} days")
     daily = stream.groupBy(F.window("requested_at", "1 day").alias("w"), strip(fold("query")).alias("query_norm")).agg(
         F.count(F.lit(1)).alias("requests"), F.min("request_id").alias("first_request_id")
     )
     out = daily.select(_day(F.col("w.start")).alias("day"), "query_norm", "requests", "first_request_id")
-    run(
-        out.writeStream.outputMode("update")
-        .foreachBatch(append_log(log_dir))
+    query = (
+        out.writeStream.outputMode("append")
+        .format("parquet")
+        .option("path", complete_dir)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    result = latest(spark.read.parquet(log_dir), ["day", "query_norm"], ["requests", "first_request_id"])
+    run(query)
+    mark = _last_watermark(query, log_dir, spark)
+    schema = "day date, query_norm string, requests bigint, first_request_id bigint"
+    complete = spark.read.schema(schema).parquet(complete_dir) if _exists(spark, complete_dir) else spark.createDataFrame([], schema)
+    source = spark.read.schema(CATALOG_SEARCH_SCHEMA).parquet(source_dir)
+    if mark is not None:
+        # Days whose window has not closed start after watermark - 1 day.
+        source = source.filter(F.col("requested_at") >= F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 DAY"))
+    tail = source.select(_day(F.col("requested_at")).alias("day"), strip(fold("query")).alias("query_norm"), "request_id")
+    open_days = (
+        tail.join(complete.select("day").distinct(), "day", "left_anti")
+        .groupBy("day", "query_norm")
+        .agg(F.count(F.lit(1)).alias("requests"), F.min("request_id").alias("first_request_id"))
+    )
+    result = complete.unionByName(open_days)
     return result.select("day", "query_norm", F.col("requests").cast("long"), F.col("first_request_id").cast("long"))

@@ -163,3 +163,29 @@ def test_request_streams(spark, folders):
         n, first = exp_d.get(key, (0, None))
         exp_d[key] = (n + 1, r.request_id if first is None else min(first, r.request_id))
     assert got_d == exp_d
+
+
+def test_demand_days_complete_once(spark, folders):
+    src, out, ckpt = folders
+    # Made up for the test: requests over a month, some arriving up to two days late.
+    def wave(start, n):
+        rows = request_rows(start, n, late={i for i in range(start, start + n) if i % 9 == 0})
+        rows["requested_at"] = [T0 + dt.timedelta(hours=7 * i) - dt.timedelta(days=2 if i % 9 == 0 else 0) for i in rows.request_id]
+        return rows
+
+    first, second = wave(0, 60), wave(60, 60)
+    write_file(src, "r1.parquet", first, 1)
+    S.search_demand_daily(spark, src, out, ckpt)
+    write_file(src, "r2.parquet", second, 2)
+    got = {(r.day, r.query_norm): (r.requests, r.first_request_id) for r in S.search_demand_daily(spark, src, out, ckpt).collect()}
+    from kurikat.functions.text import fold_query
+
+    expected: dict = {}
+    for r in pd.concat([first, second]).itertuples():
+        key = (r.requested_at.date(), fold_query(r.query))
+        n, low = expected.get(key, (0, None))
+        expected[key] = (n + 1, r.request_id if low is None else min(low, r.request_id))
+    assert got == expected
+    complete = spark.read.parquet(os.path.join(out, "complete")).collect()
+    assert complete, "closed days are emitted by the stream itself"
+    assert len({(r.day, r.query_norm) for r in complete}) == len(complete)
