@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # binaryFile cannot hold content over this many bytes in one value; such files get a null digest.
 MAX_DIGEST_BYTES = 2_147_483_647
+EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
 
 
 def _binary(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -34,18 +35,33 @@ def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
         path, F.col("length").alias("size"), F.lit(None).cast("string").alias("sha256")
     )
     result = small.unionByName(large)
-    # File scans skip zero-byte files. A named path that exists (else the scan fails) but
-    # lists nothing is an empty file: report it with size 0 and the digest of empty input.
-    listed = [_plain(r.path) for r in files.select("path").collect()]
-    empty = [
-        p for p in paths if not any(q == _plain(p) or q.startswith(_plain(p).rstrip("/") + "/") for q in listed)
-    ]
-    if empty:
-        rows = [(p, 0, hashlib.sha256(b"").hexdigest()) for p in empty]
+    # DataFrame file scans skip zero-byte files; the Hadoop listing behind binaryFiles keeps
+    # them. Files it lists that the scan did not are empty: size 0, digest of empty input.
+    listed = _listing(spark, paths)
+    if listed is not None:
+        empty = listed.join(result.select("path"), "path", "left_anti")
+        return result.unionByName(empty.select("path", F.lit(0).cast("long").alias("size"), F.lit(EMPTY_SHA256).alias("sha256")))
+    scanned = [_plain(r.path) for r in files.select("path").collect()]
+    missing = [p for p in paths if not any(q == _plain(p) or q.startswith(_plain(p).rstrip("/") + "/") for q in scanned)]
+    if missing:
+        rows = [(p, 0, EMPTY_SHA256) for p in missing]
         result = result.unionByName(spark.createDataFrame(rows, "path string, size long, sha256 string"))
     return result
 
 
+def _listing(spark: SparkSession, paths: list[str]) -> DataFrame | None:
+    """Every file under ``paths`` (one row each, contents unread), or None when the listing
+    cannot be taken this way (for example nested folders); named empty files are then found
+    by elimination."""
+    try:
+        keys = spark.sparkContext.binaryFiles(",".join(paths)).keys()
+        return spark.createDataFrame(keys.map(lambda k: (k,)), "path string").select(
+            F.regexp_replace("path", r"^file:/+", "/").alias("path")
+        )
+    except Exception:
+        return None
+
+
 def _plain(path: str) -> str:
     return re.sub(r"^file:/+", "/", path)
 

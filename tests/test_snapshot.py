@@ -85,6 +85,8 @@ def test_fingerprint(spark, workdir):
     got = {r.path.rsplit("/", 1)[-1]: (r.size, r.sha256) for r in J.source_fingerprint(spark, [a, empty]).collect()}
     assert got["a.csv"] == (8, hashlib.sha256(b"x,y\n1,2\n").hexdigest())
     assert got["e.csv"] == (0, hashlib.sha256(b"").hexdigest())
+    folder = {r.path.rsplit("/", 1)[-1]: (r.size, r.sha256) for r in J.source_fingerprint(spark, workdir).collect()}
+    assert folder == got
 
 
 def test_build_load_refresh(spark, workdir):
