@@ -10,6 +10,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from kurikat.operators.prepare import prepare_materials
 from kurikat.operators.taxonomy import link_counts
@@ -189,3 +190,24 @@ def test_demand_days_complete_once(spark, folders):
     complete = spark.read.parquet(os.path.join(out, "complete")).collect()
     assert complete, "closed days are emitted by the stream itself"
     assert len({(r.day, r.query_norm) for r in complete}) == len(complete)
+
+
+def test_saved_search_alerts(spark, folders):
+    src, out, ckpt = folders
+    first, second = both_waves(src)
+    # Made up for the test: saved queries, with a blank one and a repeat.
+    facets = [("subject", "string"), ("cycle", "string"), ("standard_id", "string"), ("page", "int"), ("page_size", "int")]
+    requests = spark.createDataFrame(
+        [(1, "ÚLOHA"), (2, "zlomky"), (3, "   "), (4, "uloha"), (5, None), (6, "nič také")], "request_id long, query string"
+    ).select("request_id", "query", *[F.lit(None).cast(t).alias(c) for c, t in facets])
+    S.saved_search_alerts(spark, src, requests, out, ckpt)
+    write_file(src, "m2.parquet", second, 2)
+    got = {(r.query_norm, r.row_id) for r in S.saved_search_alerts(spark, src, requests, out, ckpt).collect()}
+    from kurikat.functions.text import fold_query, fold_text
+
+    saved = {fold_query(q) for q in ["ÚLOHA", "zlomky", "uloha", "nič také"]}
+    expected = set()
+    for r in pd.concat([first, second]).itertuples():
+        text = fold_text((r.resource_title or "") + " " + (r.description or ""))
+        expected |= {(q, r.row_id) for q in saved if q in text}
+    assert got == expected
