@@ -263,9 +263,9 @@ def standard_picker_all(prepared: DataFrame, subjects: DataFrame, cycles: tuple[
     Each standard emits one row per choice pair it fits (at most four), so no pair of choices
     is crossed with the whole table; the lists are then numbered per pair.
     """
-    offered = subjects.select(F.col("subject").alias("predmet")).distinct()
-    own_subject = prepared.join(offered, "predmet", "left_semi").select("id", F.col("predmet").alias("_own"))
-    base = prepared.join(own_subject, "id", "left").select(
+    # A standard's own subject is a choice only when the catalog offers it.
+    offered = subjects.select(F.col("subject").alias("predmet")).distinct().withColumn("_own", F.col("predmet"))
+    base = prepared.join(offered, "predmet", "left").select(
         "predmet",
         "cyklus",
         "typ",
