@@ -39,14 +39,8 @@ def literal_items(text: str) -> list[str] | None:
         return None
     try:
         if isinstance(node, (ast.List, ast.Tuple, ast.Set)):
-            items = [ast.literal_eval(e) for e in node.elts]
-            if isinstance(node, ast.Set):
-                seen: list = []
-                for v in items:
-                    if v not in seen:
-                        seen.append(v)
-                items = seen
-            return [_item_text(v) for v in items]
+            # Items in written order, repeats kept (also for a set literal).
+            return [_item_text(ast.literal_eval(e)) for e in node.elts]
         return [_item_text(ast.literal_eval(node))]
     except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
         return None
