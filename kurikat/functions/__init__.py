@@ -1,0 +1 @@
+"""Column expressions: Unicode trimming and folding, list-cell decoding, display text."""
