@@ -91,6 +91,11 @@ def prepare_standards_from(spark: SparkSession, tables_dir: str, materials: Data
     return T.prepare_standards(standard_exports(spark, tables_dir), materials)
 
 
+def standard_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per subject and cycle: standards defined, linked, materials linking them, linked share."""
+    return T.standard_coverage(standard_exports(spark, tables_dir), prepared_materials(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 CYCLE_COERCE_SQL = f"""

@@ -288,3 +288,37 @@ def standard_picker_all(prepared: DataFrame, subjects: DataFrame, cycles: tuple[
     )
     numbered = number_rows(choices, standards_order(), group=["subject", "cycle"], total_name="candidates")
     return numbered.select("subject", F.col("cycle").cast("int").alias("cycle"), "position", "id", "label", "candidates")
+
+
+def standard_coverage(standards: DataFrame, materials: DataFrame) -> DataFrame:
+    """Per subject and cycle of the merged standards (all IDs of the export): standards defined,
+    standards linked by at least one material, distinct materials linking any of them, and the
+    linked share. A curation report of where materials are missing.
+
+    Links are de-duplicated per (material, ID) first; the merged standards (taxonomy-sized) are
+    joined to them by ID, and distinct materials per group come from a keyed aggregation.
+    """
+    merged = consolidate(standards).select("id", "predmet", "cyklus")
+    edges = explode_items(materials, F.array_distinct("_standard_ids"), "id", "row_id")
+    linked = edges.join(merged, "id")
+    per_group_materials = (
+        linked.select("predmet", "cyklus", "row_id").distinct().groupBy("predmet", "cyklus").agg(F.count(F.lit(1)).alias("materials"))
+    )
+    linked_ids = linked.select("id").distinct().withColumn("_linked", F.lit(1))
+    per_group = (
+        merged.join(linked_ids, "id", "left")
+        .groupBy("predmet", "cyklus")
+        .agg(F.count(F.lit(1)).alias("standards"), F.count("_linked").alias("linked"))
+    )
+    m = per_group_materials.select(F.col("predmet").alias("_p"), F.col("cyklus").alias("_c"), "materials")
+    # Null-safe: standards without a numeric cycle form their own group.
+    cond = per_group["predmet"].eqNullSafe(m["_p"]) & per_group["cyklus"].eqNullSafe(m["_c"])
+    out = per_group.join(m, cond, "left")
+    return out.select(
+        "predmet",
+        "cyklus",
+        F.col("standards").cast("long"),
+        F.col("linked").cast("long"),
+        F.coalesce("materials", F.lit(0)).cast("long").alias("materials"),
+        (F.col("linked") / F.col("standards")).alias("linked_share"),
+    )
