@@ -60,41 +60,50 @@ def decode_list_text(value: str | None) -> tuple[list[str], bool]:
     return [s for s in (i.strip() for i in items) if s], fallback
 
 
-def _decode_series(s: pd.Series) -> pd.Series:
-    return pd.Series([None if v is None else decode_list_text(v)[0] for v in s], index=s.index, dtype=object)
+def _decode_series(s: pd.Series) -> pd.DataFrame:
+    items, fallbacks = [], []
+    for v in s:
+        if v is None:
+            items.append(None)
+            fallbacks.append(None)
+        else:
+            decoded, fallback = decode_list_text(v)
+            items.append(decoded)
+            fallbacks.append(fallback)
+    return pd.DataFrame({"items": items, "fallback": fallbacks}, index=s.index)
 
 
-def _fallback_series(s: pd.Series) -> pd.Series:
-    return pd.Series([False if v is None else decode_list_text(v)[1] for v in s], index=s.index, dtype=object)
-
-
-_decode_udf = F.pandas_udf(_decode_series, T.ArrayType(T.StringType()))
-_fallback_udf = F.pandas_udf(_fallback_series, T.BooleanType())
+_decode_udf = F.pandas_udf(
+    _decode_series,
+    T.StructType([T.StructField("items", T.ArrayType(T.StringType())), T.StructField("fallback", T.BooleanType())]),
+)
 
 
 def flat_list_shape(c) -> Column:
     return strip(_col(c)).rlike(FLAT_LIST_PATTERN)
 
 
+def _slow_decode(cell: Column) -> Column:
+    """The Python decoding of the cells the JVM path does not take (null for the others, since
+    ``when`` does not skip a Python UDF). Written identically for items and flag, so Spark
+    evaluates it once per cell."""
+    return _decode_udf(F.when(~is_blank(cell) & ~flat_list_shape(cell), cell))
+
+
 def decode_list(c) -> Column:
     """Decode a list-in-a-string column into ``array<string>``; null or blank gives []."""
     cell = _col(c)
-    trimmed = strip(cell)
-    fast = flat_list_shape(cell)
-    fast_value = clean_items(F.from_json(trimmed, T.ArrayType(T.StringType())))
-    slow_value = _decode_udf(F.when(~fast & ~is_blank(cell), cell))
+    fast_value = clean_items(F.from_json(strip(cell), T.ArrayType(T.StringType())))
     return (
         F.when(is_blank(cell), F.array().cast("array<string>"))
-        .when(fast, fast_value)
-        .otherwise(slow_value)
+        .when(flat_list_shape(cell), fast_value)
+        .otherwise(_slow_decode(cell)["items"])
     )
 
 
 def used_comma_fallback(c) -> Column:
     """True when a non-blank cell is no valid Python literal and was split on commas."""
-    cell = _col(c)
-    candidate = ~is_blank(cell) & ~flat_list_shape(cell)
-    return F.when(candidate, _fallback_udf(F.when(candidate, cell))).otherwise(F.lit(False))
+    return F.coalesce(_slow_decode(_col(c))["fallback"], F.lit(False))
 
 
 def split_keywords(c) -> Column:
