@@ -9,6 +9,7 @@ standard library and falls back to a comma split when the text is not a valid li
 from __future__ import annotations
 
 import ast
+import warnings
 
 import pandas as pd
 from pyspark.sql import Column
@@ -34,7 +35,10 @@ def _item_text(value) -> str:
 def literal_items(text: str) -> list[str] | None:
     """Items of a Python literal in written order, as text; None when ``text`` is no literal."""
     try:
-        node = ast.parse(text, mode="eval").body
+        # Cells are data: escape-sequence warnings from parsing them are not worth reporting.
+        with warnings.catch_warnings():
+            warnings.simplefilter("ignore", SyntaxWarning)
+            node = ast.parse(text, mode="eval").body
     except (SyntaxError, ValueError, MemoryError, RecursionError):
         return None
     try:
