@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kurikat.llm import simhash, warc
+from kurikat.llm import mixing, quality, rules, simhash, warc
 from kurikat.session import scratch_path
 
+MAX_REPEATS = 2.0
+
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -23,3 +25,19 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_path(spark, "warc")
     warc.write_captures(_table(spark, tables_dir, "pages"), path, "page_id", "url", "html")
     return warc.resolve_revisits(warc.assemble_transactions(warc.read_records(spark, path, keep_payload=False)))
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's quality score, learned from the labelled ones."""
+    return quality.score_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's counts and whether readable learned rules keep it."""
+    return rules.judge_documents(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reading order of all documents, with small sources read up to twice."""
+    mixture = mixing.mix(_table(spark, tables_dir, "documents"), max_repeats=MAX_REPEATS)
+    return mixture.select("doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_place")

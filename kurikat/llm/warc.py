@@ -181,6 +181,8 @@ def resolve_revisits(transactions: DataFrame) -> DataFrame:
         F.col("capture").alias("refers_to"), F.col("page_id").alias("_page"), F.col("payload_bytes").alias("_bytes")
     )
     revisit = F.col("record_type") == "revisit"
+    # Responses refer to nothing: their own id as the key spreads them, where null would gather them.
+    own = own.withColumn("refers_to", F.coalesce("refers_to", "capture"))
     return own.join(stored, "refers_to", "left").select(
         "page_id",
         F.when(revisit, F.col("_bytes")).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
