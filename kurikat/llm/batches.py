@@ -36,3 +36,10 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.T
             held = [batch]
     if held:
         yield pa.Table.from_batches(held).combine_chunks()
+
+
+def spell_out(ids: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Joins the ids of ``words``: those of word ``w`` lie from ``starts[w]`` to ``starts[w + 1]``."""
+    begin = starts[words]
+    n = starts[words + 1] - begin
+    return ids[np.repeat(begin - (np.cumsum(n) - n), n) + np.arange(n.sum())]

@@ -15,6 +15,8 @@ from math import log
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kurikat.session import shared_dir
+
 BLOCKS = 512
 
 
@@ -84,11 +86,12 @@ def mix(
     and columns of ``docs`` keep their names (own columns of the same name are replaced).
     """
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
-    block = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))]), F.lit(BLOCKS))
+    shared_dir(docs.sparkSession)
+    lot = F.xxhash64(F.lit(seed), *[F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
     rows = docs.drop("mix_tokens", "mix_weight", "mix_pass", "mix_place").withColumns(
-        {"_source": key, "_block": block, "mix_tokens": token_count(F.col(text_col)).cast("long")}
+        {"_source": key, "_lot": lot, "_block": F.pmod(lot, F.lit(BLOCKS)), "mix_tokens": token_count(F.col(text_col)).cast("long")}
     )
-    blocks = rows.groupBy("_source", "_block").agg(F.sum("mix_tokens").alias("_size"))
+    blocks = rows.groupBy("_source", "_block").agg(F.sum("mix_tokens").alias("_size")).checkpoint(eager=True)
     # One number per source reaches the driver.
     tokens = {r[0]: r[1] for r in blocks.groupBy("_source").agg(F.sum("_size")).collect()}
     weights = target_weights(tokens, max_repeats, target_entropy)
@@ -105,6 +108,6 @@ def mix(
         .filter(F.col("_before") + F.col("_size") / 2 <= F.col("_share") * (1 + 1e-9))
         .select("_source", "_block", "mix_weight", "mix_pass", (F.col("_before") / F.col("_share")).alias("_start"), (F.col("_size") / F.col("_share")).alias("_span"))
     )
-    inside = F.pmod(F.xxhash64("mix_pass", *[F.col(c) for c in (source_col, text_col)], F.lit(seed)), F.lit(1 << 20)) / F.lit(float(1 << 20))
+    inside = F.pmod(F.xxhash64("mix_pass", "_lot"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     mixed = rows.join(dealt, ["_source", "_block"])
-    return mixed.withColumn("mix_place", F.least(F.lit(1.0), F.col("_start") + F.col("_span") * inside)).drop("_source", "_block", "_start", "_span")
+    return mixed.withColumn("mix_place", F.least(F.lit(1.0), F.col("_start") + F.col("_span") * inside)).drop("_source", "_lot", "_block", "_start", "_span")

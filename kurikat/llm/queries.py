@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from kurikat.llm import mixing, quality, rules, simhash, warc
+from kurikat.llm import mixing, pieces, quality, rules, simhash, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -41,3 +44,20 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reading order of all documents, with small sources read up to twice."""
     mixture = mixing.mix(_table(spark, tables_dir, "documents"), max_repeats=MAX_REPEATS)
     return mixture.select("doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_place")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to the same text again."""
+    encoder = pieces.PieceEncoder.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = _table(spark, tables_dir, "documents").select("doc_id", "text", pieces.encode("text", encoder).alias("piece_ids"))
+    same = pieces.decode("piece_ids", encoder) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("decodes"))
+
+
+def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents as one token-id corpus and reports each document as read from it."""
+    path = scratch_path(spark, "token-files")
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens.write_documents(_table(spark, tables_dir, "documents"), path, tokenizer_file)
+    read = tokens.read_tokens(spark, path)
+    return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
