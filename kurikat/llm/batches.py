@@ -38,6 +38,17 @@ def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.T
         yield pa.Table.from_batches(held).combine_chunks()
 
 
+class Numbering(dict):
+    """Numbers keys from 0 in the order they are first looked up."""
+
+    def __missing__(self, key: str | bytes) -> int:
+        self[key] = number = len(self)
+        return number
+
+    def of(self, keys: list) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, keys), np.int64, len(keys))
+
+
 def spell_out(ids: np.ndarray, starts: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Joins the ids of ``words``: those of word ``w`` lie from ``starts[w]`` to ``starts[w + 1]``."""
     begin = starts[words]

@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding with forward states shared between words.
 
-Texts are cut into marked words (a word with the blanks before it); no piece reaches across them.
+Texts are cut into marked words (letters, or other characters, with the blanks before them); no piece
+reaches across them.
 The distinct words of a batch are sorted, which puts them in the order of a depth-first walk through
 their trie: a word keeps the forward states of the prefix it shares with the one before it, and only
 its own remaining characters are worked out. Most words of natural text are variations of others, so
@@ -16,18 +17,23 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kurikat.llm.batches import spell_out
+from kurikat.llm.batches import Numbering, spell_out
 
 MARK = "▁"
-# Words are encoded for so many characters of text at a time, which bounds a task's memory.
-CHUNK_CHARS = 8_000_000
-WORDS = re.compile(f"{MARK}*[^{MARK}\n]+|{MARK}+|\n")
+NEVER = float("-inf")
+# Texts are cut into words so many at a time, and encoded words forgotten beyond this number, which
+# bounds a task's memory.
+CHUNK_ROWS = 1000
+CACHED_WORDS = 500_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+WORDS = re.compile(f"{MARK}*[{LATIN}]+|{MARK}*[^{LATIN}{MARK}\n]+|{MARK}+|\n")
 
 
 class PieceEncoder:
@@ -35,16 +41,23 @@ class PieceEncoder:
 
     ``scores`` maps each ordinary piece to (id, score), ``byte_ids`` holds the ids of the 256 byte
     pieces, which stand for characters without a piece. ``merges`` tells merge vocabularies from
-    unigram ones. No piece may hold a line feed, or a mark behind another character.
+    unigram ones. No piece may hold a line feed, a mark behind another character, or Latin letters
+    beside characters of another kind (vocabularies split by script have none).
     """
 
     def __init__(self, scores: dict[str, tuple[int, float]], byte_ids: list[int], merges: bool) -> None:
         self.scores, self.byte_ids, self.merges = scores, byte_ids, merges
         # Beginnings of pieces: a start from which no piece can follow any more is given up.
         self.beginnings = {p[:n] for p in scores for n in range(1, len(p) + 1)}
+        self.score = {p: s for p, (_, s) in scores.items()}.get
         self.fits: dict[tuple[str, str], bool] = {}
         worst = min((s for _, s in scores.values()), default=0.0)
         self.unknown = worst - 10.0
+        spelled = {i: p.replace(MARK, " ").encode() for p, (i, _) in scores.items()} | {i: bytes([b]) for b, i in enumerate(byte_ids)}
+        in_order = [spelled.get(i, b"") for i in range(max(spelled, default=-1) + 1)]
+        self.spelled = np.frombuffer(b"".join(in_order), np.uint8)
+        self.spelled_at = np.cumsum([0, *map(len, in_order)])
+        self.forget()
 
     @classmethod
     def load(cls, model_file: str, merges: bool = True) -> PieceEncoder:
@@ -58,13 +71,17 @@ class PieceEncoder:
 
     def merged(self, text: str) -> list[str]:
         """Plain pair merging, highest score first; used for two pieces at a time."""
-        parts = list(text)
-        while True:
-            options = [(self.scores[a + b][1], -i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.scores]
-            if not options:
-                return parts
-            i = -max(options)[1]
-            parts[i : i + 2] = [parts[i] + parts[i + 1]]
+        parts, score = list(text), self.score
+        pairs = [score(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+        while pairs and (top := max(pairs)) > NEVER:
+            i = pairs.index(top)
+            parts[i] += parts.pop(i + 1)
+            del pairs[i]
+            if i:
+                pairs[i - 1] = score(parts[i - 1] + parts[i], NEVER)
+            if i < len(pairs):
+                pairs[i] = score(parts[i] + parts[i + 1], NEVER)
+        return parts
 
     def _fit(self, before: str, piece: str) -> bool:
         fit = self.fits[before, piece] = self.merged(before + piece) == ([before, piece] if before else [piece])
@@ -120,30 +137,35 @@ class PieceEncoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """Piece ids of each text; an empty text has none."""
-        cut = [WORDS.findall(MARK + t.replace(" ", MARK)) if t else [] for t in texts]
-        distinct = sorted({w for words in cut for w in words})
-        number = {w: i for i, w in enumerate(distinct)}
-        encoded = [self.ids(p) for p in self.segment(distinct)]
-        starts = np.cumsum([0, *map(len, encoded)])
-        flat = np.fromiter((i for ids in encoded for i in ids), np.int32, int(starts[-1]))
-        return [spell_out(flat, starts, np.fromiter(map(number.__getitem__, words), np.int64, len(words))) for words in cut]
-
-    def piece_bytes(self) -> dict[int, bytes]:
-        return {i: p.replace(MARK, " ").encode() for p, (i, _) in self.scores.items()} | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        if len(self.number) > CACHED_WORDS:
+            self.forget()
+        known = len(self.number)
+        cut = [self.number.of(WORDS.findall(MARK + t.replace(" ", MARK)) if t else []) for t in texts]
+        new = list(islice(self.number, known, None))
+        in_order = sorted(new)
+        encoded = dict(zip(in_order, map(self.ids, self.segment(in_order))))
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(encoded[w] for w in new), np.int32)])
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(encoded[w]) for w in new], dtype=np.int64)])
+        return [spell_out(self.flat, self.starts, words) for words in cut]
+
+    def forget(self) -> None:
+        self.number = Numbering()
+        self.flat = np.zeros(0, np.int32)
+        self.starts = np.zeros(1, np.int64)
+
+    def decode(self, ids: np.ndarray) -> bytes:
+        """The UTF-8 text of piece ids, with the blank that encoding adds in front."""
+        known = ids[(ids >= 0) & (ids < len(self.spelled_at) - 1)]
+        return spell_out(self.spelled, self.spelled_at, known).tobytes()
 
 
 def encode(text: Column | str, encoder: PieceEncoder) -> Column:
     """The piece ids of a text column; null and empty texts have none."""
 
     def run(texts: pa.Array) -> pa.Array:
-        values = [t or "" for t in texts.to_pylist()]
         out: list[np.ndarray] = []
-        while len(out) < len(values):
-            end, size = len(out), 0
-            while end < len(values) and (size < CHUNK_CHARS or end == len(out)):
-                size += len(values[end])
-                end += 1
-            out += encoder.encode(values[len(out) : end])
+        for start in range(0, len(texts), CHUNK_ROWS):
+            out += encoder.encode([t or "" for t in texts.slice(start, CHUNK_ROWS).to_pylist()])
         offsets = np.cumsum([0, *map(len, out)]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, np.int32), *out])))
 
@@ -153,10 +175,8 @@ def encode(text: Column | str, encoder: PieceEncoder) -> Column:
 def decode(ids: Column | str, encoder: PieceEncoder) -> Column:
     """The text of a column of piece ids. A mark in the text itself comes back as a blank; ids
     without a piece are passed over; a null list is an empty text."""
-    spelled = encoder.piece_bytes()
-
     def run(lists: pa.Array) -> pa.Array:
-        texts = (b"".join([spelled.get(i, b"") for i in x or ()]).decode("utf-8", "replace") for x in lists.to_pylist())
-        return pa.array([t[1:] for t in texts], pa.string())  # without the blank that encoding adds in front
+        texts = (encoder.decode(x.values.to_numpy()) if x.is_valid else b"" for x in lists)
+        return pa.array([t[1:].decode("utf-8", "replace") for t in texts], pa.string())
 
     return F.arrow_udf(run, "string")(ids)

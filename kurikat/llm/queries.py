@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm import mixing, pieces, quality, rules, simhash, tokens, warc
+from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -61,3 +61,13 @@ def tokenized_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str
     tokens.write_documents(_table(spark, tables_dir, "documents"), path, tokenizer_file)
     read = tokens.read_tokens(spark, path)
     return read.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return neighbours.nearest_neighbours(_table(spark, tables_dir, "embeddings"))
+
+
+def likely_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log probability under a language model of the corpus, and under word counts."""
+    return language_model.score_documents(_table(spark, tables_dir, "documents"))

@@ -17,6 +17,7 @@ import re
 import zlib
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm.batches import as_bytes, spell_out
+from kurikat.llm.batches import Numbering, as_bytes, spell_out
 from kurikat.session import scratch_path
 
 SCALE_BITS = 20  # frequencies add up to 2**20, so vocabularies may have up to a million ids
@@ -35,6 +36,11 @@ CHECKPOINT_STEPS = 512
 BLOCK_IDS = 1 << 20
 CACHED_WORDS = 1_000_000
 
+PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+# Byte-level vocabularies spell bytes that do not print as the characters from 256 on, in order.
+_PRINTED = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_ALPHABET = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTED)}
+
 BLOCK_SCHEMA = (
     "part int, first long, doc_ids array<long>, doc_sizes array<int>, lanes int, "
     "offsets array<int>, states binary, words binary, checksum long"
@@ -129,49 +135,81 @@ class WordTokenizer:
     """Encodes texts with a tokenizer that drops white space, each distinct word once.
 
     Between words the tokenizer carries nothing over, so a text's ids are its words' ids in a row.
-    New words are encoded together, separated by one of the tokenizer's special tokens; words that
-    spell a special token are encoded alone.
+    New words are encoded together with a separator of one id between them; words that hold the
+    separator or spell a special token are encoded alone.
     """
 
+    SEPARATOR = "|"
+
     def __init__(self, definition: str) -> None:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.spells_special = re.compile(b"|".join(re.escape(s.encode()) for s in self.special))
+        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = re.compile(b"|".join(re.escape(s.encode()) for s in [self.SEPARATOR, *special]))
+        self.stems: dict[str, list[int]] = {}
+        self.marks: dict[str, list[int]] = {"": []}
+        # Other tokenizers may treat letters differently; theirs all go through the full encoding.
+        self.has_plain = self.plain("ÉlanVital,") == self.tokenizer.encode("ÉlanVital,", add_special_tokens=False).ids
+        (self.separator_id,) = self.tokenizer.encode(self.SEPARATOR, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.number = Numbering()
+        self.stems = {}
         self.starts = np.zeros(1, np.int64)
         self.ids = np.zeros(0, np.uint32)
 
+    def plain(self, word: str) -> list[int] | None:
+        """The ids of Latin letters with punctuation behind them, straight from the merge model:
+        lower-cased and spelled in its byte alphabet, which is all that would be done to them."""
+        match = PLAIN.fullmatch(word)
+        if not match:
+            return None
+        stem, marks = match[1].lower(), match[2]
+        if stem not in self.stems:
+            spelled = stem if stem.isascii() else stem.encode().decode("latin-1").translate(BYTE_ALPHABET)
+            self.stems[stem] = [t.id for t in self.tokenizer.model.tokenize(spelled)]
+        if marks not in self.marks:
+            self.marks[marks] = self.tokenizer.encode(marks, add_special_tokens=False).ids
+        return self.stems[stem] + self.marks[marks]
+
     def learn(self, words: list[bytes]) -> None:
-        mark, mark_id = next(iter(self.special.items()))
-        alone = [w for w in words if self.spells_special.search(w)]
-        others = [w for w in words if not self.spells_special.search(w)]
-        found = [np.array(self.tokenizer.encode(w.decode(), add_special_tokens=False).ids, np.uint32) for w in alone]
-        for i in range(0, len(others), 5000):
-            text = f" {mark} ".join(w.decode() for w in others[i : i + 5000])
+        found: dict[bytes, list[int]] = {}
+        joined: list[bytes] = []
+        for word in words:
+            text = word.decode()
+            if self.has_plain and (ids := self.plain(text)) is not None:
+                found[word] = ids
+            elif self.apart.search(word):
+                found[word] = self.tokenizer.encode(text, add_special_tokens=False).ids
+            else:
+                joined.append(word)
+        for i in range(0, len(joined), 5000):
+            text = f" {self.SEPARATOR} ".join(w.decode() for w in joined[i : i + 5000])
             ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
-            cut = np.flatnonzero(ids == mark_id)
-            found += np.split(ids, cut)[:1] + [part[1:] for part in np.split(ids, cut)[1:]]
-        self.number.update(zip([*alone, *others], range(len(self.number), len(self.number) + len(words))))
-        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(x) for x in found])])
-        self.ids = np.concatenate([self.ids, *found])
+            ends = [*np.flatnonzero(ids == self.separator_id), len(ids)]
+            found.update((w, ids[a:b].tolist()) for w, a, b in zip(joined[i : i + 5000], [0, *(e + 1 for e in ends)], ends))
+        self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum([len(found[w]) for w in words], dtype=np.int64)])
+        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found[w] for w in words), np.uint32)])
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
-        cut = [t.split() for t in texts]
         if len(self.number) > CACHED_WORDS:
             self.forget()
-        new = {w for words in cut for w in words if w not in self.number}
-        if new:
-            self.learn(list(new))
-        return [spell_out(self.ids, self.starts, np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))) for words in cut]
+        known = len(self.number)
+        words = [self.number.of(t.split()) for t in texts]
+        self.learn(list(islice(self.number, known, None)))
+        return [spell_out(self.ids, self.starts, w) for w in words]
+
+
+def largest_id(tokenizer_file: str) -> int:
+    from tokenizers import Tokenizer
+
+    return max(Tokenizer.from_file(tokenizer_file).get_vocab().values())
 
 
-def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and its ids (little-endian unsigned 32-bit) with ``end_id`` at the end."""
+def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id", text_col: str = "text", kind: str = "<u4") -> DataFrame:
+    """doc_id and its ids (as binary of the numpy type ``kind``) with ``end_id`` at the end."""
     with open(tokenizer_file, encoding="utf-8") as f:
         definition = f.read()
 
@@ -180,19 +218,19 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 b = batch.slice(start, 1000)
-                ids = [np.append(x, np.uint32(end_id)).astype("<u4").tobytes() for x in tokenizer.encode(as_bytes(b.column(1)))]
+                ids = [np.append(x, np.uint32(end_id)).astype(kind).tobytes() for x in tokenizer.encode(as_bytes(b.column(1)))]
                 yield pa.RecordBatch.from_arrays([b.column(0), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(run, "doc_id long, ids binary")
 
 
-def count_ids(tokens: DataFrame) -> np.ndarray:
+def count_ids(tokens: DataFrame, kind: str = "<u4") -> np.ndarray:
     """How often each id occurs; the driver gets one number per vocabulary entry."""
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(0, np.int64)
         for b in batches:
-            own = np.bincount(np.frombuffer(b"".join(as_bytes(b.column(0))), "<u4"), minlength=len(totals))
+            own = np.bincount(np.frombuffer(b"".join(as_bytes(b.column(0))), kind), minlength=len(totals))
             own[: len(totals)] += totals
             totals = own
         ids = np.flatnonzero(totals)
@@ -205,22 +243,23 @@ def count_ids(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def write_tokens(tokens: DataFrame, path: str) -> None:
-    """Writes rows of (doc_id, ids) below ``path``, in ascending order of doc_id (null first)."""
+def write_tokens(tokens: DataFrame, path: str, kind: str = "<u4") -> None:
+    """Writes rows of (doc_id, ids) below ``path``, in ascending order of doc_id (null first).
+    ``kind`` is the numpy type of the ids given; the files do not depend on it."""
     spark = tokens.sparkSession
-    table = Frequencies.from_counts(count_ids(tokens))
+    table = Frequencies.from_counts(count_ids(tokens, kind))
     used = np.flatnonzero(table.frequency)
     spark.createDataFrame([(int(i), int(table.frequency[i])) for i in used], "id int, frequency int").coalesce(1).write.parquet(f"{path}/frequencies")
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, first = TaskContext.get().partitionId(), 0
         docs: list[tuple] = []
-        held = 0
+        held, width = 0, np.dtype(kind).itemsize
 
         def block() -> pa.RecordBatch:
-            sizes = [len(ids) // 4 for _, ids in docs]
-            data = b"".join(ids for _, ids in docs)
-            coded = encode_block(np.frombuffer(data, "<u4"), table)
+            sizes = [len(ids) // width for _, ids in docs]
+            data = np.frombuffer(b"".join(ids for _, ids in docs), kind).astype("<u4")
+            coded = encode_block(data, table)
             row = [part, first, [d for d, _ in docs], sizes, *coded, zlib.crc32(data)]
             names = [column.split()[0] for column in BLOCK_SCHEMA.split(", ")]
             kinds = [pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int32(), pa.list_(pa.int32()), pa.binary(), pa.binary(), pa.int64()]
@@ -229,7 +268,7 @@ def write_tokens(tokens: DataFrame, path: str) -> None:
         for b in batches:
             for doc in zip(b.column(0).to_pylist(), as_bytes(b.column(1))):
                 docs.append(doc)
-                held += len(doc[1]) // 4
+                held += len(doc[1]) // width
                 if held >= BLOCK_IDS:
                     yield block()
                     first, docs, held = first + held, [], 0
@@ -276,5 +315,7 @@ def write_documents(docs: DataFrame, path: str, tokenizer_file: str, end_id: int
     own, other columns are ignored, and an empty table gives files without documents.
     """
     staged = scratch_path(docs.sparkSession, "token-ids")
-    tokenize(docs, tokenizer_file, end_id, id_col, text_col).write.option("compression", "zstd").parquet(staged)
-    write_tokens(docs.sparkSession.read.parquet(staged), path)
+    # Ids of vocabularies up to 65,536 entries are staged and shuffled at half the width.
+    kind = "<u2" if max(end_id, largest_id(tokenizer_file)) < 1 << 16 else "<u4"
+    tokenize(docs, tokenizer_file, end_id, id_col, text_col, kind).write.option("compression", "zstd").parquet(staged)
+    write_tokens(docs.sparkSession.read.parquet(staged), path, kind)
