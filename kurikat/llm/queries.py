@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, tokens, warc
+from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -46,9 +46,14 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture.select("doc_id", "source", "mix_tokens", "mix_weight", "mix_pass", "mix_place")
 
 
+def piece_encoder(tokenizer_dir: str | None = None) -> pieces.PieceEncoder:
+    """The 32,000-piece vocabulary in ``tokenizer_dir`` (default: where TOKENIZER_DIR points)."""
+    return pieces.PieceEncoder.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
 def encoded_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's SentencePiece ids, and whether they decode to the same text again."""
-    encoder = pieces.PieceEncoder.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoder = piece_encoder(tokenizer_dir)
     encoded = _table(spark, tables_dir, "documents").select("doc_id", "text", pieces.encode("text", encoder).alias("piece_ids"))
     same = pieces.decode("piece_ids", encoder) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids", same.alias("decodes"))
@@ -71,3 +76,9 @@ def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def likely_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability under a language model of the corpus, and under word counts."""
     return language_model.score_documents(_table(spark, tables_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when strings of 100 bytes that occur earlier are cut out."""
+    cut = substrings.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
