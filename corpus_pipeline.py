@@ -1,3 +1,63 @@
-"""Prepares the documents of a folder as language-model training data, stage by stage."""
+"""Prepares the documents of a folder as language-model training data, stage by stage.
 
-STAGES = []
+Poor documents go, of near-duplicates one stays, passages that were seen before are cut out, small
+sources are read more often, and what is left is encoded. Documents without an id pass the first two
+stages. ``run`` writes each stage's documents to the shared folder, so a lost executor never repeats
+an earlier stage.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from kurikat.llm import mixing, pieces, quality, simhash, substrings
+from kurikat.llm.queries import MAX_REPEATS, piece_encoder
+from kurikat.session import scratch_path
+
+
+def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier accepts."""
+    scored = quality.score_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    return docs.join(scored.filter("predicted = 0").select("doc_id"), "doc_id", "left_anti")
+
+
+def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """The document with the smallest id of each near-duplicate group."""
+    groups = simhash.near_duplicates(docs)
+    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, without the passages that an earlier one has."""
+    cut = substrings.remove_repeats(docs)
+    return cut.withColumn("text", F.col("kept_text")).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents, those of small sources as often as the mixture reads them."""
+    return mixing.mix(docs, max_repeats=MAX_REPEATS).select(docs.columns)
+
+
+def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """All documents with their piece ids."""
+    return docs.withColumn("piece_ids", pieces.encode("text", piece_encoder()))
+
+
+STAGES = [
+    ("quality classifier", keep_good),
+    ("near-duplicates", keep_first_of_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("source mixing", mix_sources),
+    ("piece encoding", encode_texts),
+]
+
+
+def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents of ``tables_dir`` after all stages."""
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    for name, stage in STAGES:
+        path = scratch_path(spark, name.replace(" ", "-"))
+        stage(spark, docs, tables_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs
