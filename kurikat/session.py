@@ -39,7 +39,6 @@ def shared_dir(spark: SparkSession) -> str:
         import tempfile
 
         d = tempfile.mkdtemp(prefix="kurikat-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", d)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(d)
     return d.rstrip("/")
