@@ -4,14 +4,14 @@ Every stream keeps its progress in a checkpoint folder (which files were read, a
 so it can be stopped at any point and started again without loss or duplicates:
 
 * row-wise outputs use Spark's file sink, which commits each micro-batch exactly once;
-* keyed running results (counts per ID, per day) are written by ``foreachBatch`` to an
-  append-only update log tagged with the batch id. A replayed batch writes the same rows
-  again; readers resolve the log to the latest value per key, so replays never double-count
-  and nothing is ever deleted.
-
-Sources are folders of Parquet files that arrive over time (the file source remembers which
-files it has read, so a file delivered twice is processed once). ``run`` drives a stream with
-the ``availableNow`` trigger: everything present is processed, then the query stops.
+* keyed running results are written by ``foreachBatch`` to an append-only log tagged with the
+  batch id. A replayed batch writes the same rows again; readers take one row per key and
+  batch, so replays never double-count and nothing is ever deleted.
+
+Sources are folders of Parquet files that arrive over time, however old their modification
+times are. Rows are known by their id, which Spark keeps as distributed state in the checkpoint,
+so a row that is delivered again in another file counts once. ``run`` drives a stream with the
+``availableNow`` trigger: everything present is processed, then the query stops.
 """
 
 from __future__ import annotations
@@ -35,6 +35,7 @@ CATALOG_SEARCH_SCHEMA = (
     "standard_id STRING, page INT, page_size INT"
 )
 DAY_SECONDS = 86_400
+MAX_FILE_AGE = "36500d"
 
 
 # ---------------------------------------------------------------- plumbing
@@ -42,7 +43,9 @@ DAY_SECONDS = 86_400
 
 def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
     """A stream over Parquet files arriving in ``source_dir``, oldest first."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger).parquet(source_dir)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+    # By default, files a week older than the newest one are passed over.
+    return reader.option("maxFileAge", MAX_FILE_AGE).parquet(source_dir)
 
 
 def run(query: StreamingQuery) -> None:
@@ -77,7 +80,7 @@ def _day(ts: Column) -> Column:
 
 def prepare_materials_stream(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Append every arriving export line, prepared, to the materials table exactly once."""
-    prepared = prepare_materials(file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA))
+    prepared = prepare_materials(file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA).dropDuplicates(["row_id"]))
     run(
         prepared.writeStream.format("parquet")
         .option("path", table_dir)
@@ -88,43 +91,33 @@ def prepare_materials_stream(spark: SparkSession, source_dir: str, table_dir: st
     return spark.read.parquet(table_dir).select(*PREPARED_MATERIAL_COLUMNS)
 
 
-def _link_stream(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
-    return explode_items(lines, decode_list("standard"), "id")
-
-
 def link_counts_stream(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
     """Running occurrence counts per standard ID; returns the current counts."""
-    counts = _link_stream(spark, source_dir).groupBy("id").agg(F.count(F.lit(1)).alias("material_count"))
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        links = explode_items(batch, decode_list("standard"), "id")
+        append_log(log_dir)(links.groupBy("id").agg(F.count(F.lit(1)).alias("links")), batch_id)
+
     run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_log(log_dir))
+        file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
+        .dropDuplicates(["row_id"])
+        .writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    return latest(spark.read.parquet(log_dir), ["id"], ["material_count"]).withColumn(
-        "material_count", F.col("material_count").cast("long")
-    )
+    if not _exists(spark, log_dir):
+        return spark.createDataFrame([], "id string, material_count long")
+    return spark.read.parquet(log_dir).dropDuplicates(["_batch", "id"]).groupBy("id").agg(F.sum("links").alias("material_count"))
 
 
 def standard_usage_stream(
     spark: SparkSession, source_dir: str, standards: DataFrame, log_dir: str, checkpoint_dir: str
 ) -> DataFrame:
-    """Running counts for the IDs of the standards export (a stream-static join), zero included."""
+    """Running counts for the IDs of the standards export, zero included."""
     ids = standards.select("id").filter(F.col("id").isNotNull()).distinct()
-    counts = _link_stream(spark, source_dir).join(ids, "id").groupBy("id").agg(F.count(F.lit(1)).alias("material_count"))
-    run(
-        counts.writeStream.outputMode("update")
-        .foreachBatch(append_log(log_dir))
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    current = latest(spark.read.parquet(log_dir), ["id"], ["material_count"]) if _exists(spark, log_dir) else None
-    if current is None:
-        return ids.withColumn("material_count", F.lit(0).cast("long"))
-    return ids.join(current, "id", "left").select("id", F.coalesce("material_count", F.lit(0)).cast("long").alias("material_count"))
+    counts = link_counts_stream(spark, source_dir, log_dir, checkpoint_dir)
+    return ids.join(counts, "id", "left").select("id", F.coalesce("material_count", F.lit(0)).cast("long").alias("material_count"))
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -156,42 +149,26 @@ def saved_search_alerts(
     return spark.read.parquet(log_dir).select("query_norm", "row_id").distinct()
 
 
-def export_arrivals_daily(spark: SparkSession, source_dir: str, log_dir: str, checkpoint_dir: str) -> DataFrame:
+def export_arrivals_daily(spark: SparkSession, source_dir: str, lines_dir: str, checkpoint_dir: str) -> DataFrame:
     """Lines and late lines per UTC export day and file.
 
     A line is late when its export time is before the latest export time of any line with a
-    smaller row_id. Files arrive in row_id order, so the maximum over earlier batches is one
-    number, kept in a small log next to the counts; within a batch the running maximum is
-    computed distributedly (see ``max_before``).
+    smaller row_id. A file that arrives out of order can so make lines of earlier files late:
+    the stream appends each line's three narrow columns once, and lines are judged over all of them.
     """
-    max_log = f"{log_dir}/_max"
-    counts_log = f"{log_dir}/counts"
-
-    def count(batch: DataFrame, batch_id: int) -> None:
-        earlier = None
-        if _exists(spark, max_log):
-            # Earlier batches only, so a replayed batch sees what its first attempt saw.
-            earlier = spark.read.parquet(max_log).filter(F.col("_batch") < batch_id).agg(F.max("max_exported_at")).collect()[0][0]
-        lines = max_before(batch.select("row_id", "export_file", "exported_at"), [F.col("row_id")], "exported_at", "_before")
-        before = F.col("_before") if earlier is None else F.greatest(F.coalesce("_before", F.lit(earlier)), F.lit(earlier))
-        flagged = lines.withColumn("_late", F.coalesce(F.col("exported_at") < before, F.lit(False)))
-        per_day = flagged.groupBy(_day(F.col("exported_at")).alias("day"), "export_file").agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if("_late").alias("late_lines")
-        )
-        append_log(counts_log)(per_day, batch_id)
-        top = batch.agg(F.max("exported_at").alias("max_exported_at"))
-        append_log(max_log)(top, batch_id)
-
     run(
         file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
-        .writeStream.foreachBatch(count)
+        .select("row_id", "export_file", "exported_at")
+        .dropDuplicates(["row_id"])
+        .writeStream.format("parquet")
+        .option("path", lines_dir)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    log = spark.read.parquet(counts_log).dropDuplicates(["_batch", "day", "export_file"])
-    return log.groupBy("day", "export_file").agg(
-        F.sum("lines").cast("long").alias("lines"), F.sum("late_lines").cast("long").alias("late_lines")
+    lines = max_before(spark.read.parquet(lines_dir), [F.col("row_id")], "exported_at", "_before")
+    return lines.groupBy(_day(F.col("exported_at")).alias("day"), "export_file").agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(F.col("exported_at") < F.col("_before")).alias("late_lines")
     )
 
 
@@ -245,6 +222,7 @@ def search_demand_daily(spark: SparkSession, source_dir: str, log_dir: str, chec
     """
     complete_dir = f"{log_dir}/complete"
     stream = file_stream(spark, source_dir, CATALOG_SEARCH_SCHEMA).withWatermark("requested_at", f"{late_days} days")
+    stream = stream.dropDuplicates(["request_id", "requested_at"])
     daily = stream.groupBy(F.window("requested_at", "1 day").alias("w"), strip(fold("query")).alias("query_norm")).agg(
         F.count(F.lit(1)).alias("requests"), F.min("request_id").alias("first_request_id")
     )
@@ -265,7 +243,7 @@ def search_demand_daily(spark: SparkSession, source_dir: str, log_dir: str, chec
     if mark is not None:
         # Days whose window has not closed start after watermark - 1 day.
         source = source.filter(F.col("requested_at") >= F.to_timestamp(F.lit(mark)) - F.expr("INTERVAL 1 DAY"))
-    tail = source.select(_day(F.col("requested_at")).alias("day"), strip(fold("query")).alias("query_norm"), "request_id")
+    tail = source.dropDuplicates(["request_id"]).select(_day(F.col("requested_at")).alias("day"), strip(fold("query")).alias("query_norm"), "request_id")
     open_days = (
         tail.join(complete.select("day").distinct(), "day", "left_anti")
         .groupBy("day", "query_norm")

@@ -121,6 +121,42 @@ def test_export_arrivals(spark, folders):
     assert got == expected
 
 
+def test_streams_count_redelivered_rows_once_and_read_old_files(spark, folders):
+    src, out, _ = folders
+    base = os.path.dirname(src)
+    ids = spark.createDataFrame([("A",), ("C",), ("Z",)], "id string")
+    streams = {
+        "prepared": lambda o, c: S.prepare_materials_stream(spark, src, o, c),
+        "links": lambda o, c: S.link_counts_stream(spark, src, o, c),
+        "usage": lambda o, c: S.standard_usage_stream(spark, src, ids, o, c),
+        "arrivals": lambda o, c: S.export_arrivals_daily(spark, src, o, c),
+    }
+    first, second = material_rows(12, 12, "m2.csv", late={15}), material_rows(0, 12, "m1.csv", late={7})
+
+    def results(run):
+        return {name: sorted(map(str, stream(f"{base}/{run}-{name}", f"{base}/{run}-{name}-ckpt").collect())) for name, stream in streams.items()}
+
+    write_file(src, "a.parquet", first, 60 * 24 * 30)
+    results("restarted")
+    write_file(src, "b.parquet", first, 60 * 24 * 30 + 1)
+    write_file(src, "c.parquet", second, 1)
+    got = results("restarted")
+    src = os.path.join(base, "whole")
+    os.makedirs(src)
+    write_file(src, "all.parquet", pd.concat([second, first]), 1)
+    assert got == results("whole")
+    assert len(got["prepared"]) == 24
+
+
+def test_demand_counts_redelivered_requests_once(spark, folders):
+    src, out, ckpt = folders
+    write_file(src, "r1.parquet", request_rows(0, 60), 60 * 24 * 30)
+    S.search_demand_daily(spark, src, out, ckpt)
+    write_file(src, "r2.parquet", request_rows(0, 60), 60 * 24 * 30 + 1)
+    write_file(src, "r3.parquet", request_rows(60, 5), 1)
+    assert sum(r.requests for r in S.search_demand_daily(spark, src, out, ckpt).collect()) == 65
+
+
 def request_rows(start, n, late=()):
     # Made up for the test: logged requests, two of them arriving late.
     rows = []
