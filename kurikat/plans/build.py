@@ -8,10 +8,10 @@ compute link totals, fingerprint the sources, then commit the manifest last.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from kurikat.operators.prepare import PREPARED_MATERIAL_COLUMNS, REQUIRED_MATERIAL_COLUMNS, check_columns, prepare_materials
 from kurikat.operators.taxonomy import REQUIRED_STANDARD_COLUMNS, link_totals, prepare_standards
@@ -25,14 +25,17 @@ SUMMARY_SCHEMA = (
 
 
 def source_fingerprints(spark: SparkSession, paths: Sequence[str]) -> list[dict]:
-    """name, size and sha256 per source file (one row per file: metadata, collected)."""
+    """name, size and sha256 per source file (one row per file: metadata, collected).
+
+    Files are named by themselves, or from their common folder on where two have the same name."""
     if not paths:
         return []
     rows = fingerprint(spark, list(paths)).select("path", "size", "sha256").collect()
-    return sorted(
-        ({"name": r.path.rsplit("/", 1)[-1], "size": int(r.size), "sha256": r.sha256} for r in rows),
-        key=lambda d: d["name"],
-    )
+    names = [os.path.basename(r.path) for r in rows]
+    if len(set(names)) < len(names):
+        common = os.path.commonpath([r.path for r in rows])
+        names = [os.path.relpath(r.path, common) for r in rows]
+    return sorted(({"name": n, "size": r.size, "sha256": r.sha256} for n, r in zip(names, rows)), key=lambda d: d["name"])
 
 
 def build_catalog(
@@ -68,7 +71,7 @@ def build_catalog(
 def csv_exports(spark: SparkSession, material_paths: Sequence[str], standard_paths: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Read both CSV exports; export order (file, line) takes the place of row_id."""
     materials = with_export_order(read_material_csv(spark, list(material_paths)))
-    standards = read_standard_csv(spark, list(standard_paths)).withColumn("row_id", F.col("line"))
+    standards = with_export_order(read_standard_csv(spark, list(standard_paths)))
     return materials, standards
 
 

@@ -1,17 +1,19 @@
-"""File fingerprints and file listings, read through Spark's ``binaryFile`` source."""
+"""File fingerprints and file listings. Files are listed as metadata and read inside tasks."""
 
 from __future__ import annotations
 
 import hashlib
-import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# binaryFile cannot hold content over this many bytes in one value; such files get a null digest.
-MAX_DIGEST_BYTES = 2_147_483_647
-EMPTY_SHA256 = hashlib.sha256(b"").hexdigest()
+# Files up to this size are hashed as one value of the binaryFile source, larger ones in chunks.
+WHOLE_FILE_BYTES = 256 << 20
+CHUNK_BYTES = 8 << 20
+FINGERPRINT = "path string, size long, sha256 string"
 
 
 def _binary(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -19,51 +21,52 @@ def _binary(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
 
 
+def _hash_in_chunks(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for files in batches:
+        digests = []
+        for path in files["path"]:
+            system, name = fs.FileSystem.from_uri(path)
+            digest = hashlib.sha256()
+            with system.open_input_stream(name) as stream:
+                while chunk := stream.read(CHUNK_BYTES):
+                    digest.update(chunk)
+            digests.append(digest.hexdigest())
+        yield files.assign(sha256=digests)
+
+
 def fingerprint(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """One row per file under ``paths``: path, size in bytes, SHA-256 of the whole content.
 
-    The digest runs in the tasks that read each file (one file per row); the ``length``
-    filter is pushed into the listing, so oversize files are never loaded.
-    """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    files = _binary(spark, paths)
+    Each file is read once, in a task. Large files are opened there through pyarrow, which must
+    know their store (local or mounted folders, HDFS, S3, GCS)."""
     path = F.regexp_replace("path", r"^file:/+", "/").alias("path")
-    small = files.filter(F.col("length") <= MAX_DIGEST_BYTES).select(
-        path, F.col("length").alias("size"), F.sha2(F.col("content"), 256).alias("sha256")
-    )
-    large = files.filter(F.col("length") > MAX_DIGEST_BYTES).select(
-        path, F.col("length").alias("size"), F.lit(None).cast("string").alias("sha256")
-    )
-    result = small.unionByName(large)
-    # DataFrame file scans skip zero-byte files; the Hadoop listing behind binaryFiles keeps
-    # them. Files it lists that the scan did not are empty: size 0, digest of empty input.
-    listed = _listing(spark, paths)
-    if listed is not None:
-        empty = listed.join(result.select("path"), "path", "left_anti")
-        return result.unionByName(empty.select("path", F.lit(0).cast("long").alias("size"), F.lit(EMPTY_SHA256).alias("sha256")))
-    scanned = [_plain(r.path) for r in files.select("path").collect()]
-    missing = [p for p in paths if not any(q == _plain(p) or q.startswith(_plain(p).rstrip("/") + "/") for q in scanned)]
-    if missing:
-        rows = [(p, 0, EMPTY_SHA256) for p in missing]
-        result = result.unionByName(spark.createDataFrame(rows, "path string, size long, sha256 string"))
-    return result
-
-
-def _listing(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    """Every file under ``paths`` (one row each, contents unread), or None when the listing
-    cannot be taken this way (for example nested folders); named empty files are then found
-    by elimination."""
-    try:
-        keys = spark.sparkContext.binaryFiles(",".join(paths)).keys()
-        return spark.createDataFrame(keys.map(lambda k: (k,)), "path string").select(
-            F.regexp_replace("path", r"^file:/+", "/").alias("path")
-        )
-    except Exception:
-        return None
+    # The length filter is applied to the listing, so larger files are not loaded.
+    small = _binary(spark, paths).filter(F.col("length") <= WHOLE_FILE_BYTES)
+    result = small.select(path, F.col("length").alias("size"), F.sha2("content", 256).alias("sha256"))
+    # Spark's file scans skip empty files.
+    others = [f for f in _listed(spark, paths) if f[1] == 0 or f[1] > WHOLE_FILE_BYTES]
+    if not others:
+        return result
+    rest = spark.createDataFrame(others, "path string, size long").select(path, "size").repartition(len(others), "path")
+    return result.unionByName(rest.mapInPandas(_hash_in_chunks, FINGERPRINT))
 
 
-def _plain(path: str) -> str:
-    return re.sub(r"^file:/+", "/", path)
+def _listed(spark: SparkSession, paths: str | Sequence[str]) -> list[tuple[str, int]]:
+    """Path and size of every file under ``paths``; hidden ones are left out, as in Spark's scans."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for root in [paths] if isinstance(paths, str) else paths:
+        top = hadoop.Path(root)
+        files = top.getFileSystem(conf)
+        base = len(files.makeQualified(top).toString())
+        listing = files.listFiles(top, True)
+        while listing.hasNext():
+            status = listing.next()
+            name = status.getPath().toString()
+            if not any(part.startswith(("_", ".")) for part in name[base:].split("/")):
+                found.append((name, status.getLen()))
+    return found
 
 
 def list_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
