@@ -28,26 +28,16 @@ def clean_items(arr) -> Column:
     return F.filter(F.transform(_col(arr), lambda x: strip(x)), lambda x: x.isNotNull() & (x != ""))
 
 
-def _item_text(value) -> str:
-    return str(value)
-
-
 def literal_items(text: str) -> list[str] | None:
     """Items of a Python literal in written order, as text; None when ``text`` is no literal."""
     try:
-        # Cells are data: escape-sequence warnings from parsing them are not worth reporting.
-        with warnings.catch_warnings():
-            warnings.simplefilter("ignore", SyntaxWarning)
-            node = ast.parse(text, mode="eval").body
-    except (SyntaxError, ValueError, MemoryError, RecursionError):
-        return None
-    try:
-        if isinstance(node, (ast.List, ast.Tuple, ast.Set)):
-            # Items in written order, repeats kept (also for a set literal).
-            return [_item_text(ast.literal_eval(e)) for e in node.elts]
-        return [_item_text(ast.literal_eval(node))]
+        value = ast.literal_eval(text)
+        if isinstance(value, set):
+            # The parsed text still has the written order and the repeats; ``set()`` has no items.
+            value = [ast.literal_eval(item) for item in getattr(ast.parse(text, mode="eval").body, "elts", [])]
     except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
         return None
+    return [str(item) for item in value] if isinstance(value, (list, tuple)) else [str(value)]
 
 
 def decode_list_text(value: str | None) -> tuple[list[str], bool]:
@@ -66,12 +56,11 @@ def decode_list_text(value: str | None) -> tuple[list[str], bool]:
 
 def _decode_series(s: pd.Series) -> pd.DataFrame:
     items, fallbacks = [], []
-    for v in s:
-        if v is None:
-            items.append(None)
-            fallbacks.append(None)
-        else:
-            decoded, fallback = decode_list_text(v)
+    # Cells are data: escape-sequence warnings from parsing them are not worth reporting.
+    with warnings.catch_warnings():
+        warnings.simplefilter("ignore", SyntaxWarning)
+        for v in s:
+            decoded, fallback = (None, None) if v is None else decode_list_text(v)
             items.append(decoded)
             fallbacks.append(fallback)
     return pd.DataFrame({"items": items, "fallback": fallbacks}, index=s.index)
