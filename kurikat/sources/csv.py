@@ -22,7 +22,7 @@ MISSING_VALUE_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 BYTE_ORDER_MARK = "﻿"
-MAX_COLUMNS = 64
+FIRST_COLUMNS = 64  # fields read at first; wider files are read again with more
 
 MATERIAL_REQUIRED = ["resource_title", "description", "subject", "cyklus", "keywords", "standard", "link"]
 STANDARD_REQUIRED = ["id", "predmet", "cyklus", "typ", "definicia"]
@@ -44,6 +44,7 @@ def _records(spark: SparkSession, paths: list[str], max_columns: int) -> DataFra
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("recursiveFileLookup", True)
+        .option("maxColumns", max(20_480, max_columns))
         .csv(paths)
     )
     return df.withColumn("_path", F.col("_metadata.file_path")).withColumn("_seq", F.monotonically_increasing_id())
@@ -70,7 +71,7 @@ def read_csv_exports(
     required: Sequence[str],
     optional: dict[str, str] | None = None,
     keep_extra: bool = True,
-    max_columns: int = MAX_COLUMNS,
+    max_columns: int = FIRST_COLUMNS,
 ) -> DataFrame:
     """Read CSV files by header: ``file`` (name), ``line`` (1-based record number) and string columns.
 
@@ -92,7 +93,7 @@ def read_csv_exports(
     for row in headers:
         cells = _header_cells(list(row[1:]))
         if len(cells) >= max_columns:
-            raise ValueError(f"{row[0]}: more than {max_columns - 1} columns")
+            return read_csv_exports(spark, paths, required, optional, keep_extra, 8 * max_columns)
         missing = sorted(set(required) - set(cells))
         if missing:
             name = row[0].rsplit("/", 1)[-1]

@@ -62,7 +62,10 @@ def audit_manifests(manifests: DataFrame, files: DataFrame, outputs: Sequence[st
     ``snapshot_dir/<output>``. Inputs: (build_id, snapshot_dir, manifest) and (path, size_bytes).
     """
     v = F.try_parse_json(F.col("manifest"))
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    # The parser passes over text behind a document. Text that is valid both inside an array and
+    # inside an object has none.
+    alone = [F.try_parse_json(F.concat(F.lit(a), F.col("manifest"), F.lit(z))).isNotNull() for a, z in (("[", "]"), ('{"m":', "}"))]
+    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)) & alone[0] & alone[1]
     version_numeric, version = _json_number(v, "$.schema_version")
     header = manifests.select(
         "build_id", "snapshot_dir", v.alias("_v"), (is_object & version_numeric & (version == SCHEMA_VERSION)).alias("_head_ok")

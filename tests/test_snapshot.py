@@ -191,3 +191,44 @@ def test_audit_damaged_manifests(spark):
     )
     got = {r.build_id: r.valid for r in snap.audit_manifests(manifests, files).collect()}
     assert got == {1: True, 2: False, 3: False, 4: False, 5: False, 6: False, 7: False, 8: False, 9: True}
+
+
+def test_text_after_the_manifest_object_is_invalid(spark):
+    # Made up for the test: a valid manifest, then the same one with other text behind it.
+    valid = json.dumps({"schema_version": 1, "outputs": {o: {"size": 5} for o in snap.OUTPUTS}})
+    texts = [valid, valid + " \n", valid + ' {"x":', valid + "}", valid + "]", valid + ', "k": 1', valid + ", {}"]
+    manifests = spark.createDataFrame([(i, "/s", t) for i, t in enumerate(texts)], "build_id long, snapshot_dir string, manifest string")
+    files = spark.createDataFrame([(f"/s/{o}", 5) for o in snap.OUTPUTS], "path string, size_bytes long")
+    got = {r.build_id for r in snap.audit_manifests(manifests, files).filter("valid").collect()}
+    assert got == {0, 1}
+
+
+def test_fingerprint_of_a_file_over_two_gigabytes(spark, workdir):
+    path, size = os.path.join(workdir, "large.csv"), (2 << 30) + 5
+    with open(path, "wb") as file:
+        file.truncate(size)  # takes no room on disk
+    digest = hashlib.sha256()
+    for _ in range(256):
+        digest.update(bytes(8 << 20))
+    digest.update(bytes(5))
+    assert [(r.size, r.sha256) for r in J.source_fingerprint(spark, [path]).collect()] == [(size, digest.hexdigest())]
+
+
+def test_sources_with_equal_names_stay_apart(spark, workdir):
+    folders = [os.path.join(workdir, name) for name in "ab"]
+    for folder in folders:
+        os.makedirs(folder)
+    materials, standards = [materials_csv(f) for f in folders], [standards_csv(workdir)]
+    root = os.path.join(workdir, "snapshots")
+    assert B.refresh_snapshot(spark, materials, standards, root).first().rebuilt
+    assert not B.refresh_snapshot(spark, materials, standards, root).first().rebuilt
+    with open(materials[0], "a") as file:
+        file.write("Nové,,MAT,1,,A,,\n")
+    assert B.refresh_snapshot(spark, materials, standards, root).first().rebuilt
+
+
+def test_csv_with_many_columns(spark, workdir):
+    extra = [f"extra_{i}" for i in range(700)]
+    text = MAT_HEADER.rstrip("\n") + "," + ",".join(extra) + "\nx,,,,,,,video," + ",".join(extra) + "\n"
+    row = read_material_csv(spark, [write(os.path.join(workdir, "wide.csv"), text)]).first()
+    assert (row.resource_title, row.resource_type, row.extra_0, row.extra_699) == ("x", "video", "extra_0", "extra_699")
