@@ -5,11 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kurikat.operators.prepare import prepare_materials
-from kurikat.session import shared_dir
+from kurikat.session import scratch_path, shared_dir
 from kurikat.operators.taxonomy import prepare_standards
 from kurikat.sources.tables import material_exports, standard_exports
 
 
+def written(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """Writes ``table`` below the shared folder and reads it back."""
+    path = scratch_path(spark, name)
+    table.write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def prepared_materials(spark: SparkSession, tables_dir: str) -> DataFrame:
     return prepare_materials(material_exports(spark, tables_dir), source="material_exports")
 

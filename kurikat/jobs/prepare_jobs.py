@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kurikat.functions import display as D
 from kurikat.functions.lists import decode_list, split_keywords
-from kurikat.jobs.common import prepared_materials
+from kurikat.jobs.common import prepared_materials, written
 from kurikat.jobs.sql_text import WS, strip_sql
 from kurikat.operators import prepare as P
 from kurikat.sources.tables import material_exports
 
 
 def materials_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepared_materials(spark, tables_dir)
+    """Writes the prepared materials table and returns it as written."""
+    return written(spark, prepared_materials(spark, tables_dir), "materials")
 
 
 def materials_project(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.jobs.common import prepared_materials, prepared_standards
+from kurikat.jobs.common import prepared_materials, prepared_standards, written
 from kurikat.jobs.sql_text import NUMBER, strip_sql
 from kurikat.operators import taxonomy as T
 from kurikat.sources.tables import standard_exports
@@ -28,7 +28,8 @@ def standards_merge_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standards_prepare(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return prepared_standards(spark, tables_dir)
+    """Writes the prepared standards table and returns it as written."""
+    return written(spark, prepared_standards(spark, tables_dir), "standards")
 
 
 def standards_search_text(spark: SparkSession, tables_dir: str) -> DataFrame:
