@@ -35,7 +35,7 @@ FIRST = np.cumsum([0, *CONTEXTS])  # where the contexts of each length start
 BUCKETS = 24
 DELETED = 32  # one training text in so many is kept from the counts, for the weights
 EM_STEPS = 6
-COMMON_WORDS = 1 << 17
+COMMON_SHARE = 1 << 20  # words that are more than one token in so many go to every task: fewer than this number
 CACHED_WORDS = 1_000_000
 ROWS = 500
 
@@ -98,12 +98,12 @@ class WordModel:
         self.estimate, self.bucket, self.weight = estimate, bucket, weight
 
     @classmethod
-    def from_counts(cls, counts: np.ndarray) -> WordModel:
-        totals = counts.sum(axis=1)
+    def untrained(cls, estimate: np.ndarray, totals: np.ndarray) -> WordModel:
+        """From each context's estimate and how often it was seen, with even weights."""
         length = np.repeat(np.arange(ORDER + 1), CONTEXTS)
         bucket = length * BUCKETS + np.minimum(BUCKETS - 1, np.log2(totals + 1).astype(int))
         weight = np.where(np.arange((ORDER + 1) * BUCKETS) % BUCKETS == 0, 0.0, 0.5)  # unseen contexts have none
-        return cls((counts / np.maximum(totals, 1)[:, None]).astype(np.float32), bucket, weight)
+        return cls(estimate, bucket, weight)
 
     def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         return self.estimate, self.bucket, self.weight
@@ -145,12 +145,23 @@ def fit(texts: DataFrame, symbols: np.ndarray) -> WordModel:
             at, n = np.unique(contexts * SYMBOLS + found[:, None], return_counts=True)
             cells[at] += n
         seen = np.flatnonzero(cells)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(cells[seen])], ["cell", "n"])
+        context, symbol = np.divmod(seen, SYMBOLS)
+        yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(symbol), pa.array(cells[seen])], ["context", "symbol", "n"])
 
-    summed = texts.filter(~deleted).mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
-    counts = np.zeros(int(FIRST[-1]) * SYMBOLS, np.int64)
-    counts[summed["cell"].to_numpy(np.int64)] = summed["n"]
-    model = WordModel.from_counts(counts.reshape(-1, SYMBOLS))
+    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((int(FIRST[-1]), SYMBOLS), np.int64)
+        for b in batches:
+            np.add.at(counts, (b.column(0).to_numpy(), b.column(1).to_numpy()), b.column(2).to_numpy())
+        totals = counts.sum(axis=1)
+        seen = np.flatnonzero(totals)
+        rows = [(counts[c] / totals[c]).astype(np.float32).tobytes() for c in seen]
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen]), pa.array(rows, pa.binary())], ["context", "total", "estimate"])
+
+    counted = texts.filter(~deleted).mapInArrow(count, "context long, symbol long, n long").repartition("context")
+    estimates, totals = np.zeros((int(FIRST[-1]), SYMBOLS), np.float32), np.zeros(int(FIRST[-1]), np.int64)
+    for context, total, row in counted.mapInArrow(estimate, "context long, total long, estimate binary").toLocalIterator():
+        totals[context], estimates[context] = total, np.frombuffer(row, np.float32)
+    model = WordModel.untrained(estimates, totals)
     path = scratch_path(texts.sparkSession, "deleted-texts")
     texts.filter(deleted).write.parquet(path)
     held = texts.sparkSession.read.schema(texts.schema).parquet(path)
@@ -206,8 +217,8 @@ def score_documents(docs: DataFrame, holdout: tuple[int, int] = (7, 2), id_col:
     count_words(training).write.parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     different, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # A fixed number of words; all others take the join.
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toPandas().sort_values(["n", "word"], ascending=[False, True])
+    # All other words take the join.
+    common = counts.filter(F.col("n") > total / COMMON_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
     symbols = common["word"].to_numpy(np.int64)[: SYMBOLS - 1]
     others, other_words = total - int(common["n"][: SYMBOLS - 1].sum()), different - len(symbols)
     common = common.sort_values("word")
