@@ -126,6 +126,15 @@ def repeated_windows(segments: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.
     return segment, at - starts[segment], at > earliest[run]
 
 
+def _joined_windows(segment: np.ndarray, offset: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """(segment, first offset, last offset) of each run of windows that overlap or touch."""
+    order = np.lexsort((offset, segment))
+    segment, offset = segment[order], offset[order]
+    opens = (np.diff(segment, prepend=-1) != 0) | (np.diff(offset, prepend=0) > WIDTH)
+    closes = np.append(opens[1:], True)[: len(opens)]
+    return zip(segment[opens].tolist(), offset[opens].tolist(), offset[closes].tolist())
+
+
 def _found(rows: list[tuple]) -> pa.RecordBatch:
     kinds = (pa.binary(), pa.int64(), pa.int64(), pa.int32(), pa.int32())
     return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["digest", *KEY, "start", "stop"])
@@ -149,8 +158,8 @@ def _search_shard(table: pa.Table) -> pa.RecordBatch:
     kept = [r for r in kept if times[r[3]] > 1 or r[5] > 1]
     if kept:
         segment, offset, repeated = repeated_windows([r[4] for r in kept])
-        for s, o in zip(segment[repeated].tolist(), offset[repeated].tolist()):
-            out.append((None, kept[s][0], kept[s][1], kept[s][2] + o, kept[s][2] + o + WIDTH))
+        for s, first, last in _joined_windows(segment[repeated], offset[repeated]):
+            out.append((None, kept[s][0], kept[s][1], kept[s][2] + first, kept[s][2] + last + WIDTH))
         for s, o in zip(segment[~repeated].tolist(), offset[~repeated].tolist()):
             if kept[s][5] > 1:
                 string = kept[s][4][o : o + WIDTH]
