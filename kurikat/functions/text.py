@@ -2,7 +2,7 @@
 
 Trimming and collapsing are pure JVM regular expressions. Folding (full Unicode case folding,
 then NFKD, then dropping characters with a nonzero canonical combining class) has no built-in
-Spark equivalent, so it is one Arrow-batched pandas UDF; ASCII values take a fast path.
+Spark equivalent, so it is one pandas UDF that folds whole Arrow batches.
 """
 
 from __future__ import annotations
@@ -39,14 +39,17 @@ def is_blank(c) -> Column:
     return F.coalesce(strip(c) == F.lit(""), F.lit(True))
 
 
+def fold_texts(values: pd.Series) -> pd.Series:
+    """Case- and accent-fold a batch of strings. Null gives ''."""
+    folded = values.astype(object).fillna("").str.casefold().str.normalize("NFKD")
+    for mark in filter(unicodedata.combining, set().union(*folded)):
+        folded = folded.str.replace(mark, "", regex=False)
+    return folded
+
+
 def fold_text(value: str | None) -> str:
-    """Case- and accent-fold one string: casefold, NFKD, drop combining characters. Null gives ''."""
-    if value is None:
-        return ""
-    if value.isascii():
-        return value.lower()
-    decomposed = unicodedata.normalize("NFKD", value.casefold())
-    return "".join(ch for ch in decomposed if not unicodedata.combining(ch))
+    """:func:`fold_texts` for one string."""
+    return fold_texts(pd.Series([value], dtype=object)).iat[0]
 
 
 def fold_query(query: str | None) -> str:
@@ -54,11 +57,9 @@ def fold_query(query: str | None) -> str:
     return fold_text(query).strip()
 
 
-def _fold_series(s: pd.Series) -> pd.Series:
-    return pd.Series([fold_text(v) for v in s], index=s.index, dtype=object)
-
-
-_fold_udf = F.pandas_udf(_fold_series, T.StringType())
+@F.pandas_udf(T.StringType())
+def _fold_udf(values: pd.Series) -> pd.Series:
+    return fold_texts(values)
 
 
 def fold(c) -> Column:
