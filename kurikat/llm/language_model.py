@@ -5,198 +5,227 @@ the maximum-likelihood estimate from the training texts, and mixes it with the s
 estimate by a weight that depends on how often the context was seen. The weights are learned by
 expectation-maximisation on training texts deleted from the counts.
 
-Vocabularies have no bound, so the n-grams tell the 1,023 commonest words apart and predict all
-others as one class, inside which a word has its add-one share. Contexts share a fixed number of
-slots, with rarer words standing there by their last letters. The model so has a fixed size (8
-million cells) whatever it is trained on, and every task can hold it. Counts of single words cover
-the whole vocabulary: the commonest go to every task, the rest meet their documents in a join.
+The n-grams cover the whole vocabulary, so their table grows with the corpus and no task can hold it.
+Texts are packed into blocks, and every block sends its distinct n-grams, as sorted 64-bit keys, to
+the shards that own them. A shard adds up the counts and answers each block with the totals in the
+order of its keys. One exchange so both counts the corpus and looks every document up in the counts.
+A context's count is that of the n-gram it is, so nothing else has to be looked up.
 """
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kurikat.llm.batches import Numbering, as_bytes
+from kurikat.llm.batches import Numbering, as_bytes, whole_groups
 from kurikat.session import scratch_path
 
-END = b"\n"  # ends each text; words hold no white space
+END = b"\n"  # ends each text, and stands before its first word; words hold no white space
 ORDER = 2
-SYMBOLS = 1024  # the commonest words, and 0 for all others
-SLOTS = 1 << 12
-CONTEXTS = [1] + [SLOTS] * ORDER
-FIRST = np.cumsum([0, *CONTEXTS])  # where the contexts of each length start
 BUCKETS = 24
 DELETED = 32  # one training text in so many is kept from the counts, for the weights
 EM_STEPS = 6
-COMMON_SHARE = 1 << 20  # words that are more than one token in so many go to every task: fewer than this number
-CACHED_WORDS = 1_000_000
-ROWS = 500
+BLOCK_BYTES = 8 << 20  # of text
+SHARD_BYTES = 32 << 20  # of text whose n-grams of one length a shard takes
+LEAST_SHARDS = 64  # so that a small corpus is spread over tasks too
+COUNTED, KEPT_BACK, HELD_OUT = range(3)  # what a block's texts are for
+_SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _words(text: bytes) -> list[bytes]:
-    return [*text.lower().split(), END]
+def _press(values: np.ndarray) -> bytes:
+    """64-bit numbers, first all their lowest bytes, then the next ones: high bytes are mostly zero."""
+    return zstandard.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), 1)
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words)).view(np.int64)
+def _unpress(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).reshape(-1).view(np.uint64)
 
 
-class Vocabulary:
-    """Looks words up once: their hash, their symbol, and the hash they have as a context."""
+def ngrams(texts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
+    """For every word the keys of the one, two and three words that end there, and where texts start.
+    At a text's start three words would reach into the text before; that key has no meaning."""
+    number = Numbering()
+    words = [number.of([*t.lower().split(), END]) for t in texts]
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, number), np.uint64, len(number))
+    keys = [hashes[np.concatenate(words)]]
+    for _ in range(ORDER):
+        keys.append(np.roll(keys[-1], 1) * _SPREAD + keys[0])
+    return keys, np.cumsum([0, *map(len, words[:-1])])
 
-    def __init__(self, symbols: np.ndarray) -> None:
-        self.symbol_of = {int(h): i + 1 for i, h in enumerate(symbols)}
-        self.forget()
 
-    def forget(self) -> None:
-        self.number = Numbering()
-        self.hashes, self.symbols, self.contexts = (np.zeros(0, np.int64) for _ in range(3))
+def _inside(keys: list[np.ndarray], starts: np.ndarray) -> list[np.ndarray]:
+    return [*keys[:ORDER], np.delete(keys[ORDER], starts)]
 
-    def blocks(self, batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
-        """Some rows at a time with the numbers of each text's words."""
+
+def pack_texts(rows: DataFrame) -> DataFrame:
+    """Rows of (doc_id, part, text) as blocks of texts for one purpose."""
+
+    def block(part: int, ids: list, texts: list[bytes]) -> pa.RecordBatch:
+        sizes = list(map(len, texts))
+        columns = {
+            "part": pa.array([part], pa.int32()), "bytes": pa.array([sum(sizes)], pa.int64()), "ids": pa.array([ids], pa.list_(pa.int64())),
+            "sizes": pa.array([sizes], pa.list_(pa.int64())), "packed": pa.array([zstandard.compress(b"".join(texts), 3)], pa.binary()),
+        }
+        return pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[int, tuple[list, list]] = {part: ([], []) for part in (COUNTED, KEPT_BACK, HELD_OUT)}
+        room = dict.fromkeys(held, BLOCK_BYTES)
         for batch in batches:
-            for start in range(0, batch.num_rows, ROWS):
-                if len(self.number) > CACHED_WORDS:
-                    self.forget()
-                part = batch.slice(start, ROWS)
-                texts = [self.number.of(_words(t)) for t in as_bytes(part.column(column))]
-                new = list(self.number)[len(self.hashes) :] if len(self.number) > len(self.hashes) else []
-                hashes = _hashes(new)
-                symbols = np.fromiter((self.symbol_of.get(h, 0) for h in hashes.tolist()), np.int64, len(new))
-                contexts = np.where(symbols > 0, hashes, _hashes([w[-3:] for w in new]))
-                self.hashes = np.concatenate([self.hashes, hashes])
-                self.symbols = np.concatenate([self.symbols, symbols])
-                self.contexts = np.concatenate([self.contexts, contexts])
-                yield part, texts
-
-    def cells(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """For every word: its contexts (one column per length) and its symbol."""
-        words = np.concatenate(texts)
-        start = np.repeat(np.cumsum([0, *map(len, texts[:-1])]), list(map(len, texts)))
-        contexts = np.zeros((len(words), ORDER + 1), np.int64)
-        history = np.zeros(len(words), np.uint64)
-        for k in range(1, ORDER + 1):
-            before = np.arange(len(words)) - k
-            inside = before >= start
-            own = np.where(inside, self.contexts[words[np.maximum(before, 0)]], 0).view(np.uint64)
-            history = (history ^ own) * np.uint64(0x9E3779B97F4A7C15)
-            contexts[:, k] = FIRST[k] + (history >> np.uint64(52)).astype(np.int64)
-        return contexts, self.symbols[words]
-
-
-class WordModel:
-    """Estimates of every context and the weight its own estimate gets against shorter contexts."""
-
-    def __init__(self, estimate: np.ndarray, bucket: np.ndarray, weight: np.ndarray) -> None:
-        self.estimate, self.bucket, self.weight = estimate, bucket, weight
-
-    @classmethod
-    def untrained(cls, estimate: np.ndarray, totals: np.ndarray) -> WordModel:
-        """From each context's estimate and how often it was seen, with even weights."""
-        length = np.repeat(np.arange(ORDER + 1), CONTEXTS)
-        bucket = length * BUCKETS + np.minimum(BUCKETS - 1, np.log2(totals + 1).astype(int))
-        weight = np.where(np.arange((ORDER + 1) * BUCKETS) % BUCKETS == 0, 0.0, 0.5)  # unseen contexts have none
-        return cls(estimate, bucket, weight)
-
-    def arrays(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        return self.estimate, self.bucket, self.weight
-
-    def mix(self, contexts: np.ndarray, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Probability by each context length: of all lengths up to it, and of its own estimate alone."""
-        so_far = np.empty((len(symbols), ORDER + 2))
-        own = np.empty((len(symbols), ORDER + 1))
-        so_far[:, 0] = 1 / SYMBOLS
-        for k in range(ORDER + 1):
-            weight = self.weight[self.bucket[contexts[:, k]]]
-            own[:, k] = weight * self.estimate[contexts[:, k], symbols]
-            so_far[:, k + 1] = own[:, k] + (1 - weight) * so_far[:, k]
-        return so_far, own
-
-    def expect(self, contexts: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """For each weight, how often its estimate and how often anything up to it explains a word."""
-        so_far, own = self.mix(contexts, symbols)
-        reach = np.ones(len(symbols))
-        found = np.zeros((2, len(self.weight)))
-        for k in range(ORDER, -1, -1):
-            bucket = self.bucket[contexts[:, k]]
-            found[0] += np.bincount(bucket, reach * own[:, k] / so_far[:, k + 1], len(self.weight))
-            found[1] += np.bincount(bucket, reach, len(self.weight))
-            reach = reach * (1 - own[:, k] / so_far[:, k + 1])
-        return found
-
-
-def fit(texts: DataFrame, symbols: np.ndarray) -> WordModel:
-    """Learns from a column of texts, with ``symbols`` the hashes of the words to tell apart; sums of
-    fixed size reach the driver."""
-    deleted = F.pmod(F.xxhash64(texts.columns[0]), F.lit(DELETED)) == 0
-
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(symbols)
-        cells = np.zeros(int(FIRST[-1]) * SYMBOLS, np.int64)
-        for _, words in vocabulary.blocks(batches, 0):
-            contexts, found = vocabulary.cells(words)
-            at, n = np.unique(contexts * SYMBOLS + found[:, None], return_counts=True)
-            cells[at] += n
-        seen = np.flatnonzero(cells)
-        context, symbol = np.divmod(seen, SYMBOLS)
-        yield pa.RecordBatch.from_arrays([pa.array(context), pa.array(symbol), pa.array(cells[seen])], ["context", "symbol", "n"])
-
-    def estimate(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((int(FIRST[-1]), SYMBOLS), np.int64)
-        for b in batches:
-            np.add.at(counts, (b.column(0).to_numpy(), b.column(1).to_numpy()), b.column(2).to_numpy())
-        totals = counts.sum(axis=1)
-        seen = np.flatnonzero(totals)
-        rows = [(counts[c] / totals[c]).astype(np.float32).tobytes() for c in seen]
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(totals[seen]), pa.array(rows, pa.binary())], ["context", "total", "estimate"])
-
-    counted = texts.filter(~deleted).mapInArrow(count, "context long, symbol long, n long").repartition("context")
-    estimates, totals = np.zeros((int(FIRST[-1]), SYMBOLS), np.float32), np.zeros(int(FIRST[-1]), np.int64)
-    for context, total, row in counted.mapInArrow(estimate, "context long, total long, estimate binary").toLocalIterator():
-        totals[context], estimates[context] = total, np.frombuffer(row, np.float32)
-    model = WordModel.untrained(estimates, totals)
-    path = scratch_path(texts.sparkSession, "deleted-texts")
-    texts.filter(deleted).write.parquet(path)
-    held = texts.sparkSession.read.schema(texts.schema).parquet(path)
-    shared = texts.sparkSession.sparkContext.broadcast(model.arrays()[:2])
+            for doc, part, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), as_bytes(batch.column(2))):
+                held[part][0].append(doc)
+                held[part][1].append(text)
+                room[part] -= len(text) + len(END)
+                if room[part] <= 0:
+                    yield block(part, *held[part])
+                    held[part], room[part] = ([], []), BLOCK_BYTES
+        for part, (ids, texts) in held.items():
+            if ids:
+                yield block(part, ids, texts)
 
-    for _ in range(EM_STEPS):
-        weights = model.weight
+    return rows.mapInArrow(pack, "part int, bytes long, ids array<long>, sizes array<long>, packed binary")
 
-        def expect(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
-            own = WordModel(*shared.value, weights)
-            vocabulary = Vocabulary(symbols)
-            found = np.zeros((2, len(weights)))
-            for _, words in vocabulary.blocks(batches, 0):
-                found += own.expect(*vocabulary.cells(words))
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(found[0]), pa.array(found[1])], ["i", "own", "all"])
 
-        new = weights.copy()
-        sums = held.mapInArrow(expect, "i long, own double, all double").groupBy("i").agg(F.sum("own"), F.sum("all"))
-        for i, own, everything in sums.collect():
-            if everything > 0:
-                new[i] = min(own / everything, 0.9999)
-        model.weight = new
-    shared.unpersist()
-    return model
+def _texts(sizes: list[int], packed: bytes) -> list[bytes]:
+    joined, ends = zstandard.decompress(packed), np.cumsum(sizes).tolist()
+    return [joined[end - size : end] for end, size in zip(ends, sizes)]
+
 
+def count_ngrams(blocks: DataFrame, shards: int) -> DataFrame:
+    """For every block, length and shard the training counts of the block's distinct n-grams in the
+    order of their keys: in the counted texts, and in those kept back for the weights.
 
-def count_words(texts: DataFrame) -> DataFrame:
-    """word (64-bit hash) and n, its occurrences in a column of texts, ends of texts included."""
+    ``tokens``, ``words``, ``all_tokens`` and ``all_words`` add up to the number of tokens and of
+    different words in the counted texts and in all training texts."""
+    edges = (np.arange(1, shards, dtype=object) * (1 << 64) // shards).astype(np.uint64)
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = Counter(w for t in as_bytes(batch.column(0)) for w in _words(t))
-            yield pa.RecordBatch.from_arrays([pa.array(_hashes(list(found))), pa.array(found.values(), pa.int64())], ["word", "n"])
+            for block, part, sizes, packed in zip(*(c.to_pylist() for c in batch.columns)):
+                for length, keys in enumerate(_inside(*ngrams(_texts(sizes, packed)))):
+                    keys, n = np.unique(keys, return_counts=True)
+                    cuts = [0, *np.searchsorted(keys, edges).tolist(), len(keys)]
+                    gaps = np.diff(keys, prepend=np.uint64(0))
+                    rows = []
+                    for shard, (a, b) in enumerate(zip(cuts, cuts[1:])):
+                        if b > a:
+                            gaps[a] = keys[a]
+                            rows.append((length, shard, block, part, _press(gaps[a:b]), _press(n[a:b])))
+                    kinds = (pa.int32(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary())
+                    names = ["length", "shard", "block", "part", "keys", "n"]
+                    yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
+
+    def one_by_one(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for table in whole_groups(batches, "length", "shard"):
+            length, shard = (table.column(c).to_numpy() for c in ("length", "shard"))
+            cuts = [0, *(np.flatnonzero(np.diff(length) | np.diff(shard)) + 1).tolist(), table.num_rows]
+            yield from (table.slice(a, b - a) for a, b in zip(cuts, cuts[1:]))
+
+    def answer(table: pa.Table) -> pa.RecordBatch:
+        length, shard, block, part, keys, n = (table.column(c).to_pylist() for c in ("length", "shard", "block", "part", "keys", "n"))
+        keys = [np.cumsum(_unpress(k), dtype=np.uint64) for k in keys]
+        ends = np.cumsum(list(map(len, keys)))
+        distinct, at = np.unique(np.concatenate(keys), return_inverse=True)
+        times, purpose = np.concatenate(list(map(_unpress, n))), np.repeat(part, list(map(len, keys)))
+        found = [np.bincount(at, times * (purpose == p), len(distinct)).astype(np.int64) for p in (COUNTED, KEPT_BACK)]
+        counted, kept_back = ([_press(x) for x in np.split(f[at], ends[:-1])] for f in found)
+        sums = [x for f in (found[0], found[0] + found[1]) for x in (int(f.sum()), int((f > 0).sum()))] if length[0] == 0 else [0] * 4
+        columns = [pa.array(length, pa.int32()), pa.array(shard, pa.int32()), pa.array(block, pa.int64()), pa.array(counted, pa.binary()), pa.array(kept_back, pa.binary())]
+        columns += [pa.array([x] + [0] * (len(block) - 1), pa.int64()) for x in sums]
+        return pa.RecordBatch.from_arrays(columns, ["length", "shard", "block", "counted", "kept_back", "tokens", "words", "all_tokens", "all_words"])
+
+    sent = blocks.select("block", "part", "sizes", "packed").mapInArrow(send, "length int, shard int, block long, part int, keys binary, n binary")
+    dealt = sent.repartition("length", "shard").sortWithinPartitions("length", "shard")
+    schema = "length int, shard int, block long, counted binary, kept_back binary, tokens long, words long, all_tokens long, all_words long"
+    return dealt.mapInArrow(lambda batches: map(answer, one_by_one(batches)), schema)
+
+
+def _looked_up(texts: list[bytes], answers: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word, how often its n-grams of each length occur in the counted texts and in those
+    kept back (a row per length), and where texts start."""
+    keys, starts = ngrams(texts)
+    counts = np.zeros((2, ORDER + 1, len(keys[0])), np.int64)
+    inside = np.delete(np.arange(len(keys[0])), starts)
+    answers = sorted(answers, key=lambda a: (a["length"], a["shard"]))
+    for length, own in enumerate(_inside(keys, starts)):
+        if len(own):
+            at = np.unique(own, return_inverse=True)[1]
+            for i, name in enumerate(("counted", "kept_back")):
+                found = np.concatenate([_unpress(a[name]) for a in answers if a["length"] == length])[at]
+                counts[i, length, inside if length == ORDER else slice(None)] = found
+    return counts[0], counts[1], starts
+
+
+def estimates(counts: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For every word the estimate by each context of one word or more, and the bucket of the
+    context's count, from the counts of the n-grams that end there."""
+    contexts = np.roll(counts[:ORDER], 1, axis=1)
+    contexts[1:, starts] = 0
+    own = counts[1:] / np.maximum(contexts, 1)
+    bucket = np.minimum(BUCKETS - 1, np.log2(np.maximum(contexts, 0.5)).astype(int) + 1)
+    return own, bucket + BUCKETS * np.arange(ORDER)[:, None]
+
+
+def mix(base: np.ndarray, own: np.ndarray, bucket: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Probability of every word by contexts of up to each length (a row each, from none on)."""
+    so_far = [base]
+    for estimate, weight in zip(own, weights[bucket]):
+        so_far.append(weight * estimate + (1 - weight) * so_far[-1])
+    return np.array(so_far)
+
+
+def expect(base: np.ndarray, own: np.ndarray, bucket: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """For each weight, how often its estimate and how often anything up to it explains a word."""
+    so_far = mix(base, own, bucket, weights)
+    reach = np.ones(len(base))
+    found = np.zeros((2, len(weights)))
+    for k in range(ORDER - 1, -1, -1):
+        share = weights[bucket[k]] * own[k] / so_far[k + 1]
+        found[0] += np.bincount(bucket[k], reach * share, len(weights))
+        found[1] += np.bincount(bucket[k], reach, len(weights))
+        reach = reach * (1 - share)
+    return found
+
+
+def learn_weights(looked_up: DataFrame, tokens: int, words: int) -> np.ndarray:
+    """The weight of each bucket of contexts, learned from the blocks kept back with their answers."""
+    spark = looked_up.sparkSession
+
+    def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for sizes, packed, answers in zip(*(c.to_pylist() for c in batch.columns)):
+                counts, _, starts = _looked_up(_texts(sizes, packed), answers)
+                own, bucket = estimates(counts, starts)
+                base = (counts[0] + 1) / (tokens + words + 1)
+                columns = [np.vstack([base, own]).astype(np.float32).tobytes(), bucket.astype(np.uint8).tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([c], pa.binary()) for c in columns], ["estimates", "buckets"])
+
+    path = scratch_path(spark, "kept-back-estimates")
+    looked_up.select("sizes", "packed", "answers").mapInArrow(measure, "estimates binary, buckets binary").write.option("compression", "zstd").parquet(path)
+    measured = spark.read.schema("estimates binary, buckets binary").parquet(path)
+    weights = np.full(ORDER * BUCKETS, 0.5)
+    weights[::BUCKETS] = 0  # contexts never seen
+    for _ in range(EM_STEPS):
 
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+        def step(batches: Iterable[pa.RecordBatch], weights: np.ndarray = weights) -> Iterator[pa.RecordBatch]:
+            found = np.zeros((2, len(weights)))
+            for batch in batches:
+                for values, buckets in zip(*(c.to_pylist() for c in batch.columns)):
+                    base, *own = np.frombuffer(values, np.float32).reshape(ORDER + 1, -1).astype(float)
+                    found += expect(base, np.array(own), np.frombuffer(buckets, np.uint8).reshape(ORDER, -1), weights)
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(weights))), pa.array(found[0]), pa.array(found[1])], ["i", "own", "all"])
+
+        weights = weights.copy()
+        for i, own, everything in measured.mapInArrow(step, "i long, own double, all double").groupBy("i").agg(F.sum("own"), F.sum("all")).collect():
+            if everything > 0:
+                weights[i] = min(own / everything, 0.9999)
+    return weights
 
 
 def score_documents(docs: DataFrame, holdout: tuple[int, int] = (7, 2), id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,53 +240,32 @@ def score_documents(docs: DataFrame, holdout: tuple[int, int] = (7, 2), id_col:
     spark = docs.sparkSession
     modulus, remainder = holdout
     held_out = F.coalesce(F.crc32(F.col(id_col).cast("string").cast("binary")) % modulus == remainder, F.lit(False))
-    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), held_out.alias("held_out"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    training = rows.filter(~F.col("held_out")).select("text")
-    counts_path, scored_path = scratch_path(spark, "word-counts"), scratch_path(spark, "scored-texts")
-    count_words(training).write.parquet(counts_path)
-    counts = spark.read.parquet(counts_path)
-    different, total = counts.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    # All other words take the join.
-    common = counts.filter(F.col("n") > total / COMMON_SHARE).toPandas().sort_values(["n", "word"], ascending=[False, True])
-    symbols = common["word"].to_numpy(np.int64)[: SYMBOLS - 1]
-    others, other_words = total - int(common["n"][: SYMBOLS - 1].sum()), different - len(symbols)
-    common = common.sort_values("word")
-    known_words, known_logs = common["word"].to_numpy(np.int64), np.log10(common["n"].to_numpy(np.float64) + 1)
-    shared = spark.sparkContext.broadcast((fit(training, symbols).arrays(), known_words, known_logs))
+    text = F.coalesce(F.col(text_col), F.lit(""))
+    part = F.when(held_out, HELD_OUT).when(F.pmod(F.xxhash64(text), F.lit(DELETED)) == 0, KEPT_BACK).otherwise(COUNTED)
+    blocks_path, answers_path = scratch_path(spark, "text-blocks"), scratch_path(spark, "ngram-counts")
+    packed = pack_texts(docs.select(F.col(id_col).cast("long").alias("doc_id"), part.alias("part"), text.alias("text")))
+    packed.withColumn("block", F.monotonically_increasing_id()).write.option("compression", "none").parquet(blocks_path)
+    blocks = spark.read.parquet(blocks_path)
+    size = blocks.agg(F.coalesce(F.sum("bytes"), F.lit(0))).first()[0]
+    count_ngrams(blocks, max(LEAST_SHARDS, size // SHARD_BYTES)).write.option("compression", "none").parquet(answers_path)
+    answers = spark.read.parquet(answers_path)
+    tokens, words, all_tokens, all_words = answers.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("tokens", "words", "all_tokens", "all_words")]).first()
+    by_block = answers.groupBy("block").agg(F.collect_list(F.struct("length", "shard", "counted", "kept_back")).alias("answers"))
+    weights = learn_weights(blocks.filter(F.col("part") == KEPT_BACK).join(by_block, "block"), tokens, words)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        arrays, names, logs = shared.value
-        model = WordModel(*arrays)
-        vocabulary = Vocabulary(symbols)
-        for part, texts in vocabulary.blocks(batches, 2):
-            hashes = vocabulary.hashes
-            at = np.minimum(np.searchsorted(names, hashes), max(0, len(names) - 1))
-            is_common = names[at] == hashes if len(names) else np.zeros(len(hashes), bool)
-            value = np.where(is_common, logs[at], 0.0) if len(names) else np.zeros(len(hashes))
-            in_class = vocabulary.symbols == 0
-            rare = [np.unique(hashes[n[~is_common[n]]], return_counts=True) for n in texts]
-            mixed = np.log10(model.mix(*vocabulary.cells(texts))[0][:, -1])
-            firsts = np.cumsum([0, *map(len, texts[:-1])])
-            columns = {
-                "doc_id": part.column(0), "held_out": part.column(1), "n_tokens": pa.array([len(n) for n in texts], pa.int64()),
-                "known": pa.array([int(is_common[n].sum()) for n in texts], pa.int64()), "logs": pa.array([float(value[n].sum()) for n in texts]),
-                "others": pa.array([int(in_class[n].sum()) for n in texts], pa.int64()), "other_logs": pa.array([float(value[n[in_class[n]]].sum()) for n in texts]),
-                "mixed": pa.array(np.add.reduceat(mixed, firsts)), "rare": pa.array([w for w, _ in rare], pa.list_(pa.int64())), "times": pa.array([n for _, n in rare], pa.list_(pa.int64())),
-            }
-            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
-
-    schema = "doc_id long, held_out boolean, n_tokens long, known long, logs double, others long, other_logs double, mixed double, rare array<long>, times array<long>"
-    rows.mapInArrow(score, schema).withColumn("row", F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(scored_path)
-    scored = spark.read.parquet(scored_path)
-    rare = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("x")).select("row", F.col("x.rare").alias("word"), F.col("x.times").alias("times"))
-    found = rare.join(counts, "word").groupBy("row").agg(F.sum("times").alias("more"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs"))
-    size, other_size = float(np.log10(total + different + 1)), float(np.log10(others + other_words + 1))
-    return scored.join(found, "row", "left").select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_known"),
-        F.lit(total).cast("long").alias("train_tokens"),
-        (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("n_tokens") * size).alias("base_score"),
-        (F.col("mixed") + F.col("other_logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("others") * other_size).alias("score"),
-    )
+        for batch in batches:
+            for part, ids, sizes, packed, answers in zip(*(c.to_pylist() for c in batch.columns)):
+                counted, kept_back, starts = _looked_up(_texts(sizes, packed), answers)
+                known = counted[0] + kept_back[0]
+                base = (known + 1) / (all_tokens + all_words + 1)
+                mixed = mix(base, *estimates(counted, starts), weights)[-1]
+                columns = {
+                    "doc_id": pa.array(ids, pa.int64()), "held_out": pa.array([part == HELD_OUT] * len(ids)), "n_tokens": pa.array(np.diff(starts, append=len(known))),
+                    "n_known": pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)), "train_tokens": pa.array([all_tokens] * len(ids), pa.int64()),
+                    "base_score": pa.array(np.add.reduceat(np.log10(base), starts)), "score": pa.array(np.add.reduceat(np.log10(mixed), starts)),
+                }
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+    schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    return blocks.join(by_block, "block").select("part", "ids", "sizes", "packed", "answers").mapInArrow(score, schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -179,3 +180,28 @@ def test_language_model_base_is_exact(docs, empty):
     assert all(r.n_tokens == len((TEXTS[r.doc_id] or "").encode().split()) + 1 for r in got)
     assert all(r.n_known == r.n_tokens for r in got if not r.held_out)
     assert language_model.score_documents(empty).count() == 0
+
+
+def test_language_model_counts_ngrams_of_all_words(spark, monkeypatch):
+    rng = random.Random(5)  # made-up words, more than any short list of common ones
+    texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(300)) for _ in range(60)]
+    rows = [(i, t) for i, t in enumerate([*texts, "", texts[0]])]
+    monkeypatch.setattr(language_model, "DELETED", 1 << 40)  # no text is kept back: weights stay at one half
+    got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    grams: Counter = Counter()
+    for i, text in rows:
+        words = ["\n", *text.split(), "\n"]
+        if not got[i].held_out:
+            grams.update(tuple(words[k - n : k]) for k in range(2, len(words) + 1) for n in (1, 2, 3) if k >= n)
+    total, different = (f(n for g, n in grams.items() if len(g) == 1) for f in (sum, lambda x: len(list(x))))
+    assert different > 1023 and any(r.held_out for r in got.values()) and got[0].train_tokens == total
+    for i, text in rows:
+        words, score = ["\n", *text.split(), "\n"], 0.0
+        for k in range(1, len(words)):
+            p = (grams[words[k],] + 1) / (total + different + 1)
+            for n in (1, 2)[: k]:
+                context = tuple(words[k - n : k])
+                seen = grams[context]
+                p = (p + grams[*context, words[k]] / seen) / 2 if seen else p
+            score += np.log10(p)
+        assert abs(got[i].score - score) < 1e-6 * abs(score)
