@@ -3,7 +3,7 @@
 The model predicts each word from none, one and two words before it. For every context length it has
 the maximum-likelihood estimate from the training texts, and mixes it with the shorter contexts'
 estimate by a weight that depends on how often the context was seen. The weights are learned by
-expectation-maximisation on training texts deleted from the counts.
+expectation-maximisation on training texts deleted from the counts, which count again for the scores.
 
 The n-grams cover the whole vocabulary, so their table grows with the corpus and no task can hold it.
 Texts are packed into blocks, and every block sends its distinct n-grams, as sorted 64-bit keys, to
@@ -257,9 +257,10 @@ def score_documents(docs: DataFrame, holdout: tuple[int, int] = (7, 2), id_col:
         for batch in batches:
             for part, ids, sizes, packed, answers in zip(*(c.to_pylist() for c in batch.columns)):
                 counted, kept_back, starts = _looked_up(_texts(sizes, packed), answers)
-                known = counted[0] + kept_back[0]
+                counts = counted + kept_back  # with the weights learned, all training texts count
+                known = counts[0]
                 base = (known + 1) / (all_tokens + all_words + 1)
-                mixed = mix(base, *estimates(counted, starts), weights)[-1]
+                mixed = mix(base, *estimates(counts, starts), weights)[-1]
                 columns = {
                     "doc_id": pa.array(ids, pa.int64()), "held_out": pa.array([part == HELD_OUT] * len(ids)), "n_tokens": pa.array(np.diff(starts, append=len(known))),
                     "n_known": pa.array(np.add.reduceat((known > 0).astype(np.int64), starts)), "train_tokens": pa.array([all_tokens] * len(ids), pa.int64()),

@@ -182,11 +182,12 @@ def test_language_model_base_is_exact(docs, empty):
     assert language_model.score_documents(empty).count() == 0
 
 
-def test_language_model_counts_ngrams_of_all_words(spark, monkeypatch):
+@pytest.mark.parametrize("deleted", [1 << 40, 1])  # no text or every text is kept back for the weights, which so stay at one half
+def test_language_model_counts_ngrams_of_all_words(spark, monkeypatch, deleted):
     rng = random.Random(5)  # made-up words, more than any short list of common ones
     texts = [" ".join(f"w{int(rng.paretovariate(0.4)) % 5000}" for _ in range(300)) for _ in range(60)]
     rows = [(i, t) for i, t in enumerate([*texts, "", texts[0]])]
-    monkeypatch.setattr(language_model, "DELETED", 1 << 40)  # no text is kept back: weights stay at one half
+    monkeypatch.setattr(language_model, "DELETED", deleted)
     got = {r.doc_id: r for r in language_model.score_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     grams: Counter = Counter()
     for i, text in rows:
