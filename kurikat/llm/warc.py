@@ -10,6 +10,7 @@ memory whole, and a lost executor only repeats its own files.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from base64 import b32encode
 from collections.abc import Iterable, Iterator
 
@@ -17,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kurikat.session import scratch_path
+
 VERSION_LINE = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -47,8 +50,8 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*groups), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _record_id(role: str, capture: str) -> Column:
-    digest = F.md5(F.concat(F.lit(f"{role}:"), F.coalesce(F.col(capture).cast("string"), F.lit("null"))).cast("binary"))
+def _record_id(role: str, archive: str, row: str) -> Column:
+    digest = F.md5(F.concat(F.lit(f"{role}:{archive}:"), F.col(row).cast("string")).cast("binary"))
     parts = [F.substring(digest, start, n) for start, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat(F.lit("<urn:uuid:"), F.concat_ws("-", *parts), F.lit(">"))
 
@@ -67,18 +70,25 @@ def write_captures(
 
     Of rows with equal bodies of at least ``min_revisit`` bytes, the one with the smallest id gets
     the response record and the others revisit it. A null body is an empty one, a null URL is left
-    out of the headers, and line breaks in URLs are escaped. Ids name captures: rows that repeat an
-    id are one capture when read back. ``date`` is the WARC-Date of all records.
+    out of the headers, and line breaks in URLs are escaped. Every row is a capture of its own, also
+    when its id is null or repeated: records are named by row, and the metadata record holds the id.
+    ``date`` is the WARC-Date of all records.
     """
     url = F.replace(F.replace(F.col(url_col), F.lit("\r"), F.lit("%0D")), F.lit("\n"), F.lit("%0A"))
     rows = captures.select(F.col(id_col).alias("id"), url.alias("url"), F.coalesce(F.col(body_col), F.lit("")).alias("body"))
-    rows = rows.withColumn("digest", base32_sha1(F.col("body").cast("binary")))
-    long_enough = F.octet_length("body") >= min_revisit
-    stored = rows.filter(long_enough).groupBy("digest").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    rows = rows.withColumns({"digest": base32_sha1(F.col("body").cast("binary")), "size": F.octet_length("body"), "row": F.monotonically_increasing_id()})
+    # Written, so that finding equal bodies and writing records see the same row numbers.
+    numbered = scratch_path(captures.sparkSession, "numbered-captures")
+    rows.write.option("compression", "zstd").parquet(numbered)
+    rows = captures.sparkSession.read.parquet(numbered)
+    long_enough = F.col("size") >= min_revisit
+    smallest = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row"))
+    stored = rows.filter(long_enough).groupBy("digest").agg(smallest["row"].alias("first"), F.count(F.lit(1)).alias("n"))
     # Only payloads that occur more than once matter: a small table next to the bodies.
     rows = rows.join(stored.filter("n > 1").drop("n"), "digest", "left")
 
-    response_id = _record_id("response", "id")
+    archive = uuid.uuid4().hex  # record ids are unique among all archives
+    response_id = _record_id("response", archive, "row")
     common = {"WARC-Date": F.lit(date), "WARC-Target-URI": F.col("url")}
     http = F.concat(
         F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
@@ -87,16 +97,16 @@ def write_captures(
     )
     own = {"WARC-Record-ID": response_id, **common, "WARC-Payload-Digest": F.concat(F.lit("sha1:"), F.col("digest")), "Content-Type": F.lit(HTTP_RESPONSE)}
     response = _record({"WARC-Type": F.lit("response"), **own}, F.concat(http, F.col("body")))
-    refers = {"WARC-Profile": F.lit(REVISIT_PROFILE), "WARC-Refers-To": _record_id("response", "first")}
+    refers = {"WARC-Profile": F.lit(REVISIT_PROFILE), "WARC-Refers-To": _record_id("response", archive, "first")}
     revisit = _record({"WARC-Type": F.lit("revisit"), **own, **refers}, http)
 
     def beside(role: str, kind: str, block: Column) -> Column:
-        ids = {"WARC-Record-ID": _record_id(role, "id"), "WARC-Concurrent-To": response_id}
+        ids = {"WARC-Record-ID": _record_id(role, archive, "row"), "WARC-Concurrent-To": response_id}
         return _record({"WARC-Type": F.lit(role), **ids, **common, "Content-Type": F.lit(kind)}, block)
 
     request = beside("request", HTTP_REQUEST, F.concat(F.lit("GET "), F.coalesce("url", F.lit("/")), F.lit(" HTTP/1.1\r\n\r\n")))
     metadata = beside("metadata", "application/warc-fields", F.concat(F.lit(CAPTURE_FIELD), F.coalesce(F.col("id").cast("string"), F.lit(""))))
-    seen = long_enough & (F.col("first") < F.col("id"))
+    seen = long_enough & (F.col("first") != F.col("row"))
     # The text writer adds the line feed that ends the last record.
     text = F.concat(
         request, F.lit(RECORD_END), F.when(seen, revisit).otherwise(response), F.lit(RECORD_END), metadata, F.lit(RECORD_END[:-1])

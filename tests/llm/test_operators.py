@@ -120,6 +120,15 @@ def test_pages_survive_their_archive(spark):
     assert {i: r.refers_to for i, r in got.items()} == {1: None, 2: None, 3: 2, 4: None, 5: 4}
 
 
+def test_pages_with_missing_or_repeated_ids_are_captures_of_their_own(spark):
+    pages = [(None, "a", "<p>one</p>"), (None, "b", "<p>two, longer</p>"), (7, "c", "<p>three</p>"), (7, "d", "<p>and four</p>"), (7, "e", "<p>three</p>"), (9, "f", "<p>one</p>")]
+    path = scratch_path(spark, "test-warc")
+    warc.write_captures(spark.createDataFrame(pages, "page_id long, url string, html string"), path, "page_id", "url", "html")
+    got = warc.resolve_revisits(warc.assemble_transactions(warc.read_records(spark, path))).collect()
+    assert sorted((r.target_uri, r.page_id, r.payload_bytes) for r in got) == [(u, i, len(h)) for i, u, h in pages]
+    assert {r.target_uri: r.refers_to for r in got if r.record_type == "revisit"} in ({"a": 9, "c": 7}, {"a": 9, "e": 7})
+
+
 def test_token_blocks_round_trip_whole_and_from_checkpoints():
     ids = np.random.default_rng(2).zipf(1.3, 1_500_000).clip(max=40_000).astype(np.uint32)
     table = tokens.Frequencies.from_counts(np.bincount(ids))
