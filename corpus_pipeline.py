@@ -1,9 +1,9 @@
 """Prepares the documents of a folder as language-model training data, stage by stage.
 
 Poor documents go, of near-duplicates one stays, passages that were seen before are cut out, small
-sources are read more often, and what is left is encoded. Documents without an id pass the first two
-stages. ``run`` writes each stage's documents to the shared folder, so a lost executor never repeats
-an earlier stage.
+sources are read more often, and what is left is encoded. Every row is judged by itself, whether its
+id is missing or repeated. ``run`` writes each stage's documents to the shared folder, so a lost
+executor never repeats an earlier stage.
 """
 
 from __future__ import annotations
@@ -16,16 +16,30 @@ from kurikat.llm.queries import MAX_REPEATS, piece_encoder
 from kurikat.session import scratch_path
 
 
+ROW = "_row"
+
+
+def with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, written so that every use sees the same numbers."""
+    path = scratch_path(spark, "numbered-documents")
+    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path)
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scored = quality.score_documents(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
-    return docs.join(scored.filter("predicted = 0").select("doc_id"), "doc_id", "left_anti")
+    rows = with_row_numbers(spark, docs)
+    scored = quality.score_documents(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), row_col=ROW)
+    return rows.join(scored.filter("predicted = 0").select(ROW), ROW, "left_anti").select(docs.columns)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti")
+    """One row of each near-duplicate group: that with the smallest id, or any if none has an id."""
+    rows = with_row_numbers(spark, docs)
+    groups = simhash.near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
+    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest[ROW].alias(ROW))
+    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -51,15 +51,18 @@ def statistics(text: bytes) -> list[float]:
 N_STATISTICS = 9 + len(_CLASSES)
 
 
-def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id and the statistics of its whole text; a text without words has all zeros."""
+def document_statistics(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", row_col: str | None = None) -> DataFrame:
+    """doc_id and the statistics of its whole text, and the row number in ``row_col`` if there is one;
+    a text without words has all zeros."""
+    row = [row_col] if row_col else []
 
     def measure(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             rows = pa.array([statistics(t) for t in as_bytes(b.column(1))], pa.list_(pa.float64()))
-            yield pa.RecordBatch.from_arrays([b.column(0), rows], ["doc_id", "stats"])
+            yield pa.RecordBatch.from_arrays([b.column(0), rows, *b.columns[2:]], ["doc_id", "stats", *row])
 
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col).mapInArrow(measure, "doc_id long, stats array<double>")
+    schema = ", ".join(["doc_id long, stats array<double>", *(f"{c} long" for c in row)])
+    return docs.select(F.col(id_col).cast("long").alias("doc_id"), text_col, *row).mapInArrow(measure, schema)
 
 
 @dataclass(frozen=True)
@@ -158,26 +161,30 @@ def fit(stats: DataFrame, waves: int = 256, width: float = 4.0, penalty: float =
 
 
 def score_documents(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.7, holdout: tuple[int, int] = (4, 2), id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, labels: DataFrame, threshold: float = 0.7, holdout: tuple[int, int] = (4, 2), id_col: str = "doc_id", text_col: str = "text",
+    row_col: str | None = None,
 ) -> DataFrame:
     """doc_id, held_out, score (0 to 1) and predicted (1 from ``threshold`` on) of every document.
 
     ``labels`` has doc_id and quality (1 good, 0 poor). Documents whose crc32 of the id as text
     leaves remainder ``holdout[1]`` modulo ``holdout[0]`` never teach. Null and empty texts are
     scored too; rows are kept as they are, repeated ids and null ids (not held out) included, and
-    other columns are ignored. An empty table gives an empty one.
+    other columns are ignored. An empty table gives an empty one. ``row_col`` names a column of row
+    numbers to pass on, for callers whose ids do not tell rows apart.
     """
+    row = [row_col] if row_col else []
     modulus, remainder = holdout
     shared_dir(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder, F.lit(False))
-    stats = document_statistics(docs, id_col, text_col).withColumn("held_out", held_out).checkpoint(eager=True)
+    stats = document_statistics(docs, id_col, text_col, row_col).withColumn("held_out", held_out).checkpoint(eager=True)
     known = labels.groupBy("doc_id").agg(F.max("quality").alias("label"))
     model = fit(stats.join(known, "doc_id", "left").withColumn("label", F.when(~F.col("held_out"), F.col("label"))))
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             scores = pa.array(model.score(_matrix(b.column(2))) if b.num_rows else [], pa.float64())
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), scores], ["doc_id", "held_out", "score"])
+            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), scores, *b.columns[3:]], ["doc_id", "held_out", "score", *row])
 
-    scored = stats.select("doc_id", "held_out", "stats").mapInArrow(score, "doc_id long, held_out boolean, score double")
+    schema = ", ".join(["doc_id long, held_out boolean, score double", *(f"{c} long" for c in row)])
+    scored = stats.select("doc_id", "held_out", "stats", *row).mapInArrow(score, schema)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

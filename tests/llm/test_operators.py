@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
 from kurikat.session import scratch_path
 
@@ -215,3 +216,20 @@ def test_language_model_counts_ngrams_of_all_words(spark, monkeypatch, deleted):
                 p = (p + grams[*context, words[k]] / seen) / 2 if seen else p
             score += np.log10(p)
         assert abs(got[i].score - score) < 1e-6 * abs(score)
+
+
+def test_stages_judge_rows_and_not_ids(spark, tmp_path):
+    rng = random.Random(8)  # texts made up for the test: plain words are good, rows of signs are poor
+
+    def text(good: bool) -> str:
+        return " ".join(rng.choice("river stone window garden letter morning".split()) + str(rng.randrange(999)) if good else rng.choice(["#", "$$", "!!!"]) for _ in range(60))
+
+    known = [(i, text(i % 2 == 1)) for i in range(200)]
+    good, other, poor = text(True), text(True), text(False)
+    spark.createDataFrame([(i, i % 2) for i, _ in known], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    odd = [(None, poor), (None, good), (901, good), (901, good), (901, other), (902, poor), (902, other)]
+    docs = spark.createDataFrame(known + odd, "doc_id long, text string")
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert Counter(map(tuple, kept.collect())) == Counter([r for r in known if r[0] % 2] + [r for r in odd if r[1] != poor])
+    first = corpus_pipeline.keep_first_of_near_duplicates(spark, spark.createDataFrame(odd, docs.schema), str(tmp_path))
+    assert Counter(map(tuple, first.collect())) == Counter([(901, good), (901, other), (902, poor)])
