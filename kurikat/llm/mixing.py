@@ -26,8 +26,8 @@ def token_count(text: Column) -> Column:
 
 
 def weights_at(tokens: dict[str, int], exponent: float) -> dict[str, float]:
-    total = sum(tokens.values())
-    powered = {s: (n / total) ** exponent for s, n in tokens.items()}
+    largest = max(tokens.values())
+    powered = {s: (n / largest) ** exponent for s, n in tokens.items()}
     norm = sum(powered.values())
     return {s: p / norm for s, p in powered.items()}
 
@@ -43,10 +43,12 @@ def repeats(tokens: dict[str, int], weights: dict[str, float]) -> float:
 
 
 def _smallest(fits: Callable[[float], bool]) -> float:
-    """The smallest exponent in [0, 1] that fits, where larger ones fit too."""
+    """The smallest exponent that fits, where larger ones fit too and some exponent does."""
     if fits(0.0):
         return 0.0
     low, high = 0.0, 1.0
+    while not fits(high):
+        low, high = high, high * 2
     for _ in range(60):
         middle = (low + high) / 2
         low, high = (low, middle) if fits(middle) else (middle, high)
@@ -54,14 +56,17 @@ def _smallest(fits: Callable[[float], bool]) -> float:
 
 
 def target_weights(tokens: dict[str, int], max_repeats: float | None = None, target_entropy: float | None = None) -> dict[str, float]:
-    """Weights as even as ``max_repeats`` allows, or with ``target_entropy`` (in nats; at most that
-    of equal weights, at least that of the shares, whichever end is nearer if it lies outside)."""
+    """Weights as even as ``max_repeats`` allows, or with ``target_entropy`` (in nats). More
+    than the entropy of equal weights gives equal weights. No exponent goes as low as the entropy of
+    the largest source alone (or of several that are equally large); such a target leaves the shares."""
     if (max_repeats is None) == (target_entropy is None):
         raise ValueError("give either max_repeats or target_entropy")
     if not tokens:
         return {}
     if max_repeats is not None:
         exponent = _smallest(lambda x: repeats(tokens, weights_at(tokens, x)) <= max(1.0, max_repeats) * (1 + 1e-12))
+    elif target_entropy <= log(list(tokens.values()).count(max(tokens.values()))) + 1e-9:
+        exponent = 1.0
     else:
         exponent = _smallest(lambda x: entropy(weights_at(tokens, x)) <= target_entropy)
     return weights_at(tokens, exponent)

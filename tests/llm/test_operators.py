@@ -112,6 +112,12 @@ def test_mixture_repeats_small_sources_and_drops_nothing(spark, docs, empty):
     assert abs(mixing.entropy(weights) - 0.5) < 1e-6
 
 
+def test_mixture_reaches_entropies_below_that_of_the_shares():
+    assert abs(mixing.entropy(mixing.target_weights({"a": 900, "b": 100}, target_entropy=0.1)) - 0.1) < 1e-6
+    assert mixing.target_weights({"a": 900, "b": 100}, target_entropy=0.0) == pytest.approx({"a": 0.9, "b": 0.1})
+    assert mixing.target_weights({"a": 5, "b": 5}, target_entropy=0.1) == {"a": 0.5, "b": 0.5}
+
+
 def test_pages_survive_their_archive(spark):
     pages = [(1, "http://a.example/\r\nx", "<p>WARC/1.1\r\nWARC-Type: response\r\n\r\n</p>"), (2, None, "<p>é</p>"), (3, "u", "<p>é</p>"), (4, "u", None), (5, "u", "")]
     path = scratch_path(spark, "test-warc")
