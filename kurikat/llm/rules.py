@@ -146,10 +146,11 @@ def _best_condition(rows: DataFrame, cuts: dict[str, list[float]]) -> Condition
     return best
 
 
-def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3, min_precision: float = 0.9, cuts: int = 48) -> list[Rule]:
+def learn_rules(labelled: DataFrame, max_conditions: int = 3, min_precision: float = 0.9, cuts: int = 48) -> list[Rule]:
     """Rules for poor documents from rows with the statistics, ``poor`` (boolean) and ``doc_id``.
 
-    A rule is kept when at least ``min_precision`` of the pruning documents it covers are poor.
+    A rule is kept when at least ``min_precision`` of the pruning documents it covers are poor,
+    and learning goes on until a rule is not.
     No labels, or labels of one class only, give no rules.
     """
     at = [i / cuts for i in range(1, cuts)]
@@ -159,7 +160,7 @@ def learn_rules(labelled: DataFrame, max_rules: int = 6, max_conditions: int = 3
     pruning = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     rules: list[Rule] = []
     rest = labelled
-    while thresholds and len(rules) < max_rules:
+    while thresholds:  # every rule takes poor pruning documents away, so this ends
         rule: Rule = ()
         while len(rule) < max_conditions:
             condition = _best_condition(rest.filter(~pruning & covers(rule)), thresholds)

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
@@ -94,6 +95,15 @@ def test_learned_rules_find_a_planted_threshold(spark):
     assert learned and all(r.kept != r.poor for r in judged)
 
 
+def test_rules_are_learned_for_every_kind_of_poor_text(spark):
+    kinds = len(rules.FEATURES)
+    rows = [(i, i % 20 < kinds, *(10.0 if i % 20 == k else 1.0 for k in range(kinds))) for i in range(1200)]
+    labelled = spark.createDataFrame(rows, ", ".join(["doc_id long, poor boolean", *(f"{f} double" for f in rules.FEATURES)]))
+    learned = rules.learn_rules(labelled)
+    assert len(learned) == kinds
+    assert labelled.filter(rules.verdict(learned) == F.col("poor")).count() == 0
+
+
 def test_quality_scores(spark, docs, empty, labels):
     got = quality.score_documents(docs, labels).collect()
     assert len(got) == len(ROWS) and all(0 <= r.score <= 1 and r.predicted == (r.score >= 0.7) for r in got)
