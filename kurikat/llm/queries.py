@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm import language_model, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
+from kurikat.llm import language_model, merkle, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -82,3 +82,21 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     """What each document keeps when strings of 100 bytes that occur earlier are cut out."""
     cut = substrings.remove_repeats(_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def sealed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seals all documents in a Merkle manifest, then checks each against it, some with a wrong length."""
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, tables_dir, "documents")
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    wrong = merkle.leaf(*[F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns])
+    rows = docs.select("doc_id", "lang", merkle.leaf(*columns).alias("leaf"), F.when(altered, wrong).alias("found"))
+    path = scratch_path(spark, "merkle")
+    merkle.write_manifest(rows, path, "leaf", "lang", "doc_id")
+    root = F.lit(merkle.read_root(spark, path))
+    folded = merkle.fold(F.coalesce("row.found", "digest"), "path")
+    checked = merkle.read_paths(spark, path).select(
+        "row.doc_id", F.col("digest").alias("leaf"), "subroot", root.alias("root"),
+        F.sha2(merkle.siblings("path"), 256).alias("proof_sha256"), folded.alias("folded_root"),
+    )
+    return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
