@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm import language_model, merkle, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
+from kurikat.llm import language_model, merkle, minhash, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -100,3 +100,8 @@ def sealed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(merkle.siblings("path"), 256).alias("proof_sha256"), folded.alias("folded_root"),
     )
     return checked.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's group of texts that share four fifths of their four-word shingles."""
+    return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4)
