@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kurikat.llm import language_model, merkle, minhash, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
+from kurikat.llm import alignment, language_model, merkle, minhash, mixing, neighbours, pieces, quality, rules, simhash, substrings, tokens, warc
 from kurikat.session import scratch_path
 
 MAX_REPEATS = 2.0
@@ -105,3 +105,18 @@ def sealed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def deduplicated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of texts that share four fifths of their four-word shingles."""
     return minhash.near_duplicates(_table(spark, tables_dir, "documents"), shingle=4)
+
+
+def aligned_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual its pairs of tokens are."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    model_file = os.path.join(folder, "piece_bpe_32k.model")
+    aligned = alignment.align(_table(spark, tables_dir, "documents"), os.path.join(folder, "byte_bpe_50k.json"), model_file)
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    n_groups = F.when(F.col("groups") == "", 0).otherwise(F.regexp_count("groups", F.lit(";")) + 1).cast("long")
+    path = scratch_path(spark, "aligned")
+    written = aligned.select("doc_id", "n_a", "n_b", n_groups.alias("n_groups"), digest.alias("groups_sha256"), "links")
+    written.write.option("compression", "zstd").parquet(path)
+    aligned = spark.read.parquet(path)
+    weighed = alignment.weigh_links(aligned, alignment.count_links(aligned), model_file)
+    return weighed.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
