@@ -153,7 +153,10 @@ def near_duplicates(
     keyed = rows.select("set", "size", F.explode("keys").alias("key")).join(sets.select("set"), "set", "left_semi")
     shared = keyed.groupBy("key").agg(F.min("set").alias("least"), F.max("set").alias("most")).filter("least < most")
     buckets = keyed.join(shared.select("key"), "key").checkpoint(eager=True)
-    groups = sets.join(_groups(buckets, rows.select("set", "text"), shingle, similarity), "set", "left").withColumn("group", F.coalesce("group", "set"))
+    candidates = scratch_path(spark, "candidates")
+    alike = rows.select("set", "text").join(buckets.select("set").distinct(), "set", "left_semi")
+    alike.write.option("compression", "zstd").parquet(candidates)
+    groups = sets.join(_groups(buckets, spark.read.parquet(candidates), shingle, similarity), "set", "left").withColumn("group", F.coalesce("group", "set"))
     firsts = groups.groupBy("group").agg(F.min("first").alias("component_id"))
     named = groups.join(firsts, "group").select("digest", "component_id")
     linked = rows.select("doc_id", F.col("size").alias("n_shingles"), "digest").join(named, "digest", "left")
