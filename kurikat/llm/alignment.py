@@ -37,7 +37,7 @@ ACROSS = re.compile(f"[^{MARK}]{MARK}|[{LATIN}][.,;:!?]")
 FIRST = " a"  # stands before words that are encoded together, since a text's start is special
 LOT_WORDS = 2000
 CHUNK_ROWS = 500
-CACHED_WORDS = 500_000
+CACHED_WORDS = 150_000
 
 
 def token_ends(coarse: np.ndarray, sure: np.ndarray, sizes: np.ndarray) -> np.ndarray:
