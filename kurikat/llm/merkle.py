@@ -154,6 +154,9 @@ def write_manifest(rows: DataFrame, path: str, digest_col: str, group_col: str,
     """
     group = F.coalesce(F.concat(F.lit("="), F.col(group_col).cast("string")), F.lit(""))
     leaves = rows.select(group.alias("group"), F.col(digest_col).alias("digest"), F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("row"))
+    # Written first, since sorting reads its input twice and digests are costly.
+    leaves.write.option("compression", "zstd").parquet(f"{path}/leaves")
+    leaves = rows.sparkSession.read.parquet(f"{path}/leaves")
     order = [F.col("row").getField(order_col).asc_nulls_first(), F.col("digest").asc()]
     numbered = number_rows(leaves, order, ["group"], total_name="size").withColumn("position", F.col("position") - 1)
     roots = _grow(numbered, f"{path}/groups").select(F.lit("").alias("group"), "digest", F.struct("group").alias("row"))
