@@ -6,10 +6,11 @@ own, the same for all documents, so bins agree as often as the sets are similar,
 Six bins form a band; sets that are equal in a band share a bucket. At a similarity of 0.8 a pair
 misses all 42 buckets three times in a million, and less often above.
 
-A bucket of n sets gives n - 1 candidate pairs: a star around its first set. Each pair is verified on
-the full shingle sets. Where a star leaves a bucket in several groups, its other sets are compared
-again, around up to four times as many centres each time, until the bucket is one group or every pair
-of different groups has been compared. Copies count once, so a large group of them adds no pairs.
+A bucket of n sets gives n - 1 candidate pairs: a star around one of them. Each pair is verified on the
+full shingle sets. A bucket whose sets are in several groups after that gets another star, around another
+set, up to ``STARS`` in all; so pairs grow with the sets in a bucket, not with their square. Two similar sets
+stay apart only if no star in any of the buckets they share joins them, by themselves or through others.
+Copies count once, so a large group of them adds no pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 42
 ROWS = 6
+STARS = 4
 BINS = BANDS * ROWS
 _random = np.random.default_rng(20)
 # For each bin all bins in a random order, and odd factors that mix a band into one key.
@@ -105,16 +107,16 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: floa
 def _groups(buckets: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """(set, group) of all sets that link to another; ``buckets`` holds (key, set, size)."""
     nothing = buckets.sparkSession.createDataFrame([], "set long, group long")
-    labels, links, centres = nothing, None, 1
-    while True:
+    labels, links = nothing, None
+    for turn in range(STARS):
         labelled = buckets.join(labels, "set", "left").withColumn("group", F.coalesce("group", "set"))
         mixed = labelled.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
         buckets = labelled.join(mixed.select("key"), "key").checkpoint(eager=True)
         if buckets.isEmpty():
-            return labels
-        # Of every share of a bucket its first set is a centre, which every other set is compared with.
-        stars = buckets.groupBy("key", F.pmod(F.xxhash64("set"), F.lit(centres))).agg(F.min(F.struct("set", "size", "group")).alias("star"))
-        stars = stars.select("key", "star")
+            break
+        # The same order of sets in all buckets: those that share many of them mostly share the centre too.
+        order = F.xxhash64(F.lit(turn), "set") if turn else F.col("set")
+        stars = buckets.groupBy("key").agg(F.min_by(F.struct("set", "size", "group"), order).alias("star"))
         pairs = buckets.join(stars, "key").filter(
             (F.col("set") != F.col("star.set")) & (F.col("group") != F.col("star.group"))
             & (F.least("size", "star.size") >= F.greatest("size", "star.size") * similarity * (1 - 1e-12))
@@ -126,7 +128,7 @@ def _groups(buckets: DataFrame, texts: DataFrame, shingle: int, similarity: floa
             members = links.select(F.col("centre").alias("row_id"), F.explode(F.array("one", "centre")).alias("id"))
             labels = components(members).select(F.col("id").alias("set"), F.col("group_id").alias("group"))
         buckets = buckets.drop("group").join(stars.select("key", F.col("star.set").alias("set")), ["key", "set"], "left_anti")
-        centres *= 4
+    return labels
 
 
 def near_duplicates(
