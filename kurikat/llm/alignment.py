@@ -77,35 +77,35 @@ class Aligner:
         self.links = np.zeros(0, np.int64)
         self.starts = np.zeros(1, np.int64)
 
-    def _a_tokens(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray, bytes]]:
-        for text, found in zip(texts, self.a.encode_batch(texts, add_special_tokens=False)):
-            points = np.frombuffer(text.encode("utf-32-le"), "<u4")
-            at = np.cumsum(np.r_[0, 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)])
-            spans = np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
-            spelled = [self.a_bytes[i] for i in found.ids]
-            sure = spans[:, 1] <= np.append(spans[1:, 0], len(points))
-            yield found.ids, token_ends(at[spans[:, 1]], sure, np.fromiter(map(len, spelled), np.int64)), b"".join(spelled)
-
-    def _b_tokens(self, texts: list[str]) -> Iterator[tuple[list[int], np.ndarray, bytes]]:
-        for found in self.b.encode([t[1:] for t in texts], return_type="proto", num_threads=1):
-            ids = [p.id for p in found.pieces]
-            ends = np.fromiter((p.end for p in found.pieces), np.int64, len(ids))
-            spelled = [self.b_bytes[i] for i in ids]
-            sure = ends > np.append(0, ends[:-1])
-            yield ids, token_ends(ends + 1, sure, np.fromiter(map(len, spelled), np.int64)), b"".join(spelled)
+    def _a_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+        """Ids, ends in bytes and decoded bytes of a text."""
+        found = self.a.encode(text, add_special_tokens=False)
+        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        at = np.cumsum(np.r_[0, 1 + (points >= 0x80) + (points >= 0x800) + (points >= 0x10000)])
+        ids, spans = found.ids, np.fromiter(chain.from_iterable(found.offsets), np.int64).reshape(-1, 2)
+        spelled = [self.a_bytes[i] for i in ids]
+        sure = spans[:, 1] <= np.append(spans[1:, 0], len(points))
+        return np.array(ids), token_ends(at[spans[:, 1]], sure, np.fromiter(map(len, spelled), np.int64)), b"".join(spelled)
+
+    def _b_tokens(self, text: str) -> tuple[np.ndarray, np.ndarray, bytes]:
+        pieces = self.b.encode(text[1:], return_type="proto").pieces
+        ids = [p.id for p in pieces]
+        ends = np.fromiter((p.end for p in pieces), np.int64, len(ids))
+        spelled = [self.b_bytes[i] for i in ids]
+        sure = ends > np.append(0, ends[:-1])
+        return np.array(ids), token_ends(ends + 1, sure, np.fromiter(map(len, spelled), np.int64)), b"".join(spelled)
 
     def _align(self, lots: list[list[str]]) -> Iterator[tuple[str | None, int, int, list[int]]]:
         """(groups, number of either's tokens, links) of every word."""
-        texts = [FIRST + "".join(words) for words in lots]
-        for words, text, (a, a_ends, a_text), (b, b_ends, b_text) in zip(lots, texts, self._a_tokens(texts), self._b_tokens(texts)):
-            data = text.encode()
+        for words in lots:
+            text = FIRST + "".join(words)
+            (a, a_ends, a_text), (b, b_ends, b_text), data = self._a_tokens(text), self._b_tokens(text), text.encode()
             if a_text != data or b_text != data:
                 if len(words) == 1:
                     yield None, 0, 0, []
                 else:
                     yield from self._align([[w] for w in words])
                 continue
-            a, b = np.array(a), np.array(b)
             cuts = np.intersect1d(a_ends, b_ends, assume_unique=True)
             a_cuts, b_cuts = (np.searchsorted(ends, cuts, "right") for ends in (a_ends, b_ends))
             links = (a[a_cuts - 1] * self.width + b[b_cuts - 1]).tolist()
