@@ -35,9 +35,11 @@ def literal_items(text: str) -> list[str] | None:
         if isinstance(value, set):
             # The parsed text still has the written order and the repeats; ``set()`` has no items.
             value = [ast.literal_eval(item) for item in getattr(ast.parse(text, mode="eval").body, "elts", [])]
+        items = [str(item) for item in value] if isinstance(value, (list, tuple)) else [str(value)]
     except (ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
         return None
-    return [str(item) for item in value] if isinstance(value, (list, tuple)) else [str(value)]
+    # Escapes may spell a character as two halves, which only together are text; a lone half is none.
+    return [item.encode("utf-16", "surrogatepass").decode("utf-16", "replace") for item in items]
 
 
 def decode_list_text(value: str | None) -> tuple[list[str], bool]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kurikat.jobs.common import materialized_materials
+from kurikat.jobs.common import materialized_materials, prepared_materials, written
 from kurikat.operators import learn as L
 
 
@@ -13,7 +13,8 @@ def subject_inference(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def standard_suggestions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return L.suggest_standards(materialized_materials(spark, tables_dir))
+    columns = ["row_id", "subject", "_cycles", "_standard_ids", "_search_text"]
+    return L.suggest_standards(written(spark, prepared_materials(spark, tables_dir).select(*columns), "texts"))
 
 
 def near_duplicate_materials(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 * Subject inference trains Spark ML's multinomial Naive Bayes on hashed tokens of the folded
   text, the standard IDs and the keywords of materials with a known subject (one distributed
   aggregation per label), and predicts for held-out rows and rows without a subject.
-* Standard suggestions rank, for a material without links, the standards most often linked by
-  tagged materials of the same subject and education cycle (keyed aggregation and one join),
-  with the overall most linked standards as a low-weight fallback.
+* Standard suggestions learn from tagged materials how strongly each word of a text, and each
+  subject and cycle, speaks for a standard, and add that up for materials without links
+  (keyed aggregations and joins, with a bounded list of standards per word).
 * Near duplicates compare MinHash signatures (one vectorized UDF per batch of texts) in LSH
   bands. Every text in a band bucket is linked to the bucket's smallest member only (never
   all pairs), the link is kept when the signatures agree enough, and clusters are connected
@@ -29,6 +29,12 @@ from kurikat.functions.lists import explode_items
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}_-]+"
 HASH_FEATURES = 1 << 16
+# Standard suggestions: materials added to a word's count, so that one or two prove little; the least share
+# of a word's materials; what a subject and cycle weigh against words; what overall popularity weighs.
+DOUBT = 5
+LEAST_SHARE = 0.05
+SUBJECT_WEIGHT = 15.0
+FALLBACK_WEIGHT = 1e-6
 
 
 def _features_text() -> F.Column:
@@ -66,37 +72,55 @@ def infer_subjects(materials: DataFrame, holdout_modulus: int = 10) -> DataFrame
     return named.select("row_id", "held_out", "predicted_subject")
 
 
-def _subject_cycles(df: DataFrame, *keep: str) -> DataFrame:
-    """One row per (material, distinct cycle) with the stripped subject ('' for none)."""
-    cycles = F.array_distinct("_cycles")
-    keyed = F.when(F.size(cycles) > 0, cycles).otherwise(F.array(F.lit("")))
-    return explode_items(
-        df, keyed, "cycle", "row_id", F.coalesce(strip(F.col("subject")), F.lit("")).alias("subject_key"), *keep
+def _features() -> F.Column:
+    """What a material is judged by: the distinct words of its text, and its subject with each cycle."""
+    words = F.array_distinct(F.regexp_extract_all("_search_text", F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    cycles = F.when(F.size("_cycles") > 0, F.array_distinct("_cycles")).otherwise(F.array(F.lit("")))
+    subject = F.lower(F.coalesce(strip(F.col("subject")), F.lit("")))
+    return F.concat(
+        F.transform(words, lambda w: F.struct(F.lit(True).alias("is_word"), w.alias("name"))),
+        F.transform(cycles, lambda c: F.struct(F.lit(False).alias("is_word"), F.concat_ws("|", c, subject).alias("name"))),
     )
 
 
+def standard_evidence(tagged: DataFrame) -> DataFrame:
+    """(feature, id, weight): how strongly a word, or a subject and cycle, speaks for a standard.
+
+    That is the share of the tagged materials with the feature that list the standard. Words count by their
+    rarity, and only for standards that they make at least twice as likely. Weak shares are left
+    out, so a word speaks for at most a few hundred standards, whatever the size of the catalog."""
+    total = tagged.count()
+    rows = tagged.select(_features().alias("features"), F.array_distinct("_standard_ids").alias("ids"))
+    sizes = rows.select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("with_feature"))
+    pairs = rows.select("ids", F.explode("features").alias("feature")).select("feature", F.explode("ids").alias("id"))
+    pairs = pairs.groupBy("feature", "id").agg(F.count(F.lit(1)).alias("n"))
+    usual = rows.select(F.explode("ids").alias("id")).groupBy("id").agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("usual"))
+    is_word = F.col("feature.is_word")
+    share = F.col("n") / (F.col("with_feature") + F.when(is_word, F.lit(DOUBT)).otherwise(F.lit(0)))
+    rarity = F.log(F.lit(float(max(total, 1))) / F.col("with_feature"))
+    weighed = pairs.join(sizes, "feature").join(usual, "id").withColumn("share", share)
+    kept = weighed.filter(~is_word | ((F.col("share") >= LEAST_SHARE) & (F.col("share") > 2 * F.col("usual"))))
+    return kept.select("feature", "id", (F.col("share") * F.when(is_word, rarity).otherwise(F.lit(SUBJECT_WEIGHT))).alias("weight"))
+
+
 def suggest_standards(materials: DataFrame, k: int = 3) -> DataFrame:
     """row_id, rank, id, score: the k standard IDs most likely for each material that lists none.
 
-    Learned from tagged materials: a standard scores, for a material, the number of tagged
-    materials of the same subject and education cycle that list it (summed over the material's
-    cycles). The k standards linked by most tagged materials overall are added to every
-    material with a weight below one, so they fill in where a subject or cycle has no history.
-    Every join fans out at most by the standards of one subject and cycle, plus k.
+    Learned from tagged materials: every word of a material's text, and its subject with each of its
+    cycles, adds its weight to the standards it speaks for. The k standards linked by most tagged
+    materials are added to every material with next to no weight, so they fill in where nothing else is known.
     """
     tagged = materials.filter(F.size("_standard_ids") > 0)
     untagged = materials.filter(F.size("_standard_ids") == 0)
-    tagged_keys = _subject_cycles(tagged, "_standard_ids")
-    history = explode_items(tagged_keys, F.array_distinct("_standard_ids"), "id", "subject_key", "cycle")
-    group_counts = history.groupBy("subject_key", "cycle", "id").agg(F.count(F.lit(1)).cast("double").alias("score"))
-    by_group = _subject_cycles(untagged).join(group_counts, ["subject_key", "cycle"]).select("row_id", "id", "score")
+    asked = untagged.select("row_id", F.explode(_features()).alias("feature"))
+    by_evidence = asked.join(standard_evidence(tagged), "feature").select("row_id", "id", F.col("weight").alias("score"))
     overall = explode_items(tagged, F.array_distinct("_standard_ids"), "id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
-    # A top-k list by design: at most k rows, each weighted below one so group evidence wins.
+    # A top-k list by design: at most k rows.
     top = overall.orderBy(F.col("n").desc(), F.col("id").asc()).limit(k)
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
-    fallback_ids = top.select("id", (F.col("n") / (total + F.lit(1))).alias("score"), F.lit(1).alias("_all"))
+    fallback_ids = top.select("id", (F.col("n") / total * FALLBACK_WEIGHT).alias("score"), F.lit(1).alias("_all"))
     fallback = untagged.select("row_id", F.lit(1).alias("_all")).join(F.broadcast(fallback_ids), "_all").drop("_all")
-    scored = by_group.unionByName(fallback).groupBy("row_id", "id").agg(F.sum("score").alias("score"))
+    scored = by_evidence.unionByName(fallback).groupBy("row_id", "id").agg(F.sum("score").alias("score"))
     w = Window.partitionBy("row_id").orderBy(F.col("score").desc(), F.col("id").asc())
     # row_number with a literal bound: Spark keeps only k rows per material before the shuffle.
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

@@ -146,6 +146,8 @@ def saved_search_alerts(
         .trigger(availableNow=True)
         .start()
     )
+    if not _exists(spark, log_dir):
+        return spark.createDataFrame([], "query_norm string, row_id long")
     return spark.read.parquet(log_dir).select("query_norm", "row_id").distinct()
 
 
@@ -192,6 +194,8 @@ def search_request_stream(
         .trigger(availableNow=True)
         .start()
     )
+    if not _exists(spark, log_dir):
+        return spark.createDataFrame([], "request_id long, match_count long, page_count long, page_in_range boolean")
     return latest(spark.read.parquet(log_dir), ["request_id"], ["match_count", "page_count", "page_in_range"])
 
 

@@ -6,10 +6,10 @@ import collections
 import random
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from kurikat.jobs import learn_jobs as LJ
-from kurikat.jobs.common import materialized_materials
 from kurikat.operators import learn as L
 from kurikat.operators.prepare import prepare_materials
 
@@ -27,8 +27,10 @@ def test_subject_inference_beats_majority(spark, tables):
     assert set(held.row_id) == {r for r in raw.index if r % 10 == 0 and r not in no_subject}
 
 
-def test_standard_suggestions_find_held_out_links(spark, tables):
-    materials = materialized_materials(spark, tables)
+@pytest.mark.parametrize("table, times", [("material_exports", 1), ("editorial_exports", 2)])
+def test_standard_suggestions_find_held_out_links(spark, tables, table, times):
+    """The editors' texts tell their standards, so they must do much better than popularity there."""
+    materials = prepare_materials(spark.read.parquet(f"{tables}/{table}.parquet")).checkpoint()
     # Hide the links of every 10th tagged row and check they are suggested back.
     hidden = materials.filter((F.size("_standard_ids") > 0) & (F.col("row_id") % 10 == 0))
     truth = {r.row_id: set(r._standard_ids) for r in hidden.select("row_id", "_standard_ids").collect()}
@@ -38,12 +40,11 @@ def test_standard_suggestions_find_held_out_links(spark, tables):
     )
     got = L.suggest_standards(masked).toPandas()
     by_row = got.groupby("row_id").id.apply(set)
-    hits = sum(1 for r, ids in truth.items() if r in by_row and by_row[r] & ids) / len(truth)
+    hits = sum(1 for r, ids in truth.items() if by_row[r] & ids)
     counts = collections.Counter(i for ids in truth.values() for i in ids)
     popular = {i for i, _ in counts.most_common(3)}
-    baseline = sum(1 for ids in truth.values() if ids & popular) / len(truth)
-    assert hits > baseline
-    assert got.groupby("row_id").size().max() <= 3
+    assert hits > times * sum(1 for ids in truth.values() if ids & popular)
+    assert (got.groupby("row_id").size() == 3).all()
 
 
 def test_near_duplicates_built_rows(spark):

@@ -16,6 +16,8 @@ from kurikat.functions.lists import decode_list_text
         ("01", ["01"], True),
         ("[[1, 2]]", ["[1, 2]"], False),
         ("['1', None]", ["1", "None"], False),
+        (r"['\ud83d\ude00 ok', '\ud83d']", ["😀 ok", "\ufffd"], False),
+        ("0x" + "f" * 4000, ["0x" + "f" * 4000], True),
     ],
 )
 def test_decode_list_text(cell, items, split):

@@ -236,6 +236,8 @@ def test_saved_search_alerts(spark, folders):
     requests = spark.createDataFrame(
         [(1, "ÚLOHA"), (2, "zlomky"), (3, "   "), (4, "uloha"), (5, None), (6, "nič také")], "request_id long, query string"
     ).select("request_id", "query", *[F.lit(None).cast(t).alias(c) for c, t in facets])
+    empty = tempfile.mkdtemp()
+    assert S.saved_search_alerts(spark, empty, requests, f"{empty}-alerts", f"{empty}-checkpoint").count() == 0
     S.saved_search_alerts(spark, src, requests, out, ckpt)
     write_file(src, "m2.parquet", second, 2)
     got = {(r.query_norm, r.row_id) for r in S.saved_search_alerts(spark, src, requests, out, ckpt).collect()}
