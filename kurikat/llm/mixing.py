@@ -93,9 +93,10 @@ def mix(
     key = F.coalesce(F.concat(F.lit("="), F.col(source_col).cast("string")), F.lit(""))
     shared_dir(docs.sparkSession)
     lot = F.xxhash64(F.lit(seed), *[F.col(c) for c, kind in docs.dtypes if not kind.startswith(("map", "variant"))])
-    rows = docs.drop("mix_tokens", "mix_weight", "mix_pass", "mix_place").withColumns(
-        {"_source": key, "_lot": lot, "_block": F.pmod(lot, F.lit(BLOCKS)), "mix_tokens": token_count(F.col(text_col)).cast("long")}
-    )
+    added = ["mix_tokens", "mix_weight", "mix_pass", "mix_place"]
+    row = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c not in added])  # apart, so that no name can clash
+    tokens_in = token_count(F.col(text_col)).cast("long")
+    rows = docs.select(row.alias("row"), key.alias("_source"), lot.alias("_lot"), F.pmod(lot, F.lit(BLOCKS)).alias("_block"), tokens_in.alias("mix_tokens"))
     blocks = rows.groupBy("_source", "_block").agg(F.sum("mix_tokens").alias("_size")).checkpoint(eager=True)
     # One number per source reaches the driver.
     tokens = {r[0]: r[1] for r in blocks.groupBy("_source").agg(F.sum("_size")).collect()}
@@ -115,4 +116,4 @@ def mix(
     )
     inside = F.pmod(F.xxhash64("mix_pass", "_lot"), F.lit(1 << 20)) / F.lit(float(1 << 20))
     mixed = rows.join(dealt, ["_source", "_block"])
-    return mixed.withColumn("mix_place", F.least(F.lit(1.0), F.col("_start") + F.col("_span") * inside)).drop("_source", "_lot", "_block", "_start", "_span")
+    return mixed.withColumn("mix_place", F.least(F.lit(1.0), F.col("_start") + F.col("_span") * inside)).select("row.*", *added)

@@ -252,9 +252,9 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
     spans = _removed_spans(docs, id_col, text_col)
-    key_id, tag, text = _keys(docs, id_col, text_col)
-    rows = docs.drop(*added).withColumns({"_id": key_id, "_tag": tag})
-    rows = rows.join(spans.select(F.col("id").alias("_id"), F.col("tag").alias("_tag"), F.col("spans").alias("_spans")), ["_id", "_tag"], "left")
+    key_id, tag, _ = _keys(docs, id_col, text_col)
+    rows = docs.select(key_id, tag, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(spans, KEY, "left")
+    others = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
 
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
         out = []
@@ -267,4 +267,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], added)
 
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return rows.withColumn("_kept", F.arrow_udf(keep, schema)(F.col(text_col), F.col("_spans"))).select(*[c for c in docs.columns if c not in added], "_kept.*")
+    return rows.withColumn("kept", F.arrow_udf(keep, schema)(F.col("row")[text_col], F.col("spans"))).select(*others, "kept.*")
