@@ -16,30 +16,29 @@ from kurikat.llm.queries import MAX_REPEATS, piece_encoder
 from kurikat.session import scratch_path
 
 
-ROW = "_row"
-
-
-def with_row_numbers(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, written so that every use sees the same numbers."""
+def with_row_numbers(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The documents with a number for each row, written so that every use sees the same numbers, and
+    the name of that column, which no column of the documents has."""
+    row = "_" * max(len(c) + 1 for c in docs.columns) + "row"
     path = scratch_path(spark, "numbered-documents")
-    docs.withColumn(ROW, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
-    return spark.read.parquet(path)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.option("compression", "zstd").parquet(path)
+    return spark.read.parquet(path), row
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    rows = with_row_numbers(spark, docs)
-    scored = quality.score_documents(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), row_col=ROW)
-    return rows.join(scored.filter("predicted = 0").select(ROW), ROW, "left_anti").select(docs.columns)
+    rows, row = with_row_numbers(spark, docs)
+    scored = quality.score_documents(rows, spark.read.parquet(f"{tables_dir}/labels.parquet"), row_col=row)
+    return rows.join(scored.filter("predicted = 0").select(row), row, "left_anti").select(docs.columns)
 
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each near-duplicate group: that with the smallest id, or any if none has an id."""
-    rows = with_row_numbers(spark, docs)
-    groups = simhash.near_duplicates(rows, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id")
-    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW))
-    first = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("component_id").agg(smallest[ROW].alias(ROW))
-    return rows.join(first.select(ROW), ROW, "left_semi").select(docs.columns)
+    rows, row = with_row_numbers(spark, docs)
+    groups = simhash.near_duplicates(rows, id_col=row).select(F.col("doc_id").alias(row), "component_id")
+    smallest = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", row))
+    first = groups.join(rows.select(row, "doc_id"), row).groupBy("component_id").agg(smallest[row].alias(row))
+    return rows.join(first.select(row), row, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
