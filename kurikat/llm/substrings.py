@@ -3,13 +3,14 @@
 Removes every byte covered by a string of 100 bytes that also starts earlier in the corpus. Equal
 strings must meet in one shard without every suffix travelling there, so texts are first cut at
 anchors: the 16-byte gram with the smallest hash inside each 100-byte window. Equal windows have equal
-anchors, an anchor serves up to 85 windows in a row, and those windows' text is one short segment. Only
-segments whose anchor occurs more than once are dealt to shards, by anchor.
-
-In a shard, equal segments are settled at once; over the others a suffix array is built by
-Larsson-Sadakane refinement, Kasai's common prefixes show runs of suffixes that share 100 bytes, and
-all but the earliest string of a run go. An anchor with very many occurrences is dealt to several
-shards, and the strings each of them kept are merged by binary search for their first occurrence.
+anchors, an anchor serves up to 85 windows in a row, and those windows' text is one short segment.
+
+Segments first meet by anchor as digests, without their text. One that equals an earlier one goes as a
+whole, and one whose anchor occurs nowhere else stays as a whole. Only segments that share an anchor with
+a different one are dealt to shards as text. There a suffix array is built by Larsson-Sadakane refinement,
+Kasai's common prefixes show runs of suffixes that share 100 bytes, and all but the earliest string of a
+run go. An anchor with very many such segments is dealt to several shards, and the strings each of them
+kept are merged by binary search for their first occurrence.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kurikat.llm.batches import as_bytes, whole_groups
 from kurikat.session import scratch_path
@@ -142,16 +144,8 @@ def _found(rows: list[tuple]) -> pa.RecordBatch:
 
 def _search_shard(table: pa.Table) -> pa.RecordBatch:
     """Removed spans (no digest), and for anchors with several shards the strings kept (a digest)."""
-    rows = sorted(set(zip(*(table.column(c).to_pylist() for c in (*KEY, "start", "anchor", "segment", "shards")))))
+    kept = sorted(set(zip(*(table.column(c).to_pylist() for c in (*KEY, "start", "anchor", "segment", "shards")))))
     out: list[tuple] = []
-    seen: set[bytes] = set()
-    kept = []
-    for row in rows:
-        if row[4] in seen:
-            out.append((None, row[0], row[1], row[2], row[2] + len(row[4])))
-        else:
-            seen.add(row[4])
-            kept.append(row)
     times: dict[int, int] = {}
     for row in kept:
         times[row[3]] = times.get(row[3], 0) + 1
@@ -180,45 +174,86 @@ def _keys(docs: DataFrame, id_col: str, text_col: str) -> list:
     return [F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("id"), F.xxhash64(text).alias("tag"), text.alias("text")]
 
 
-def _removed_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """id, tag and the sorted spans to remove, for documents that have any."""
+def _segments(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The segments of a batch of texts: where they lie, their anchor and their digest.
+
+    Those that equal an earlier one of the batch are settled here, so copies that lie together cost
+    little: they have no digest, touching ones are joined, and their anchor is only a number to spread them by."""
+    ids, tags = (batch.column(i).to_numpy() for i in (0, 1))
+    texts = as_bytes(batch.column(2))
+    found = [anchors(t) for t in texts]
+    none = np.zeros(0, np.int64)
+    doc = np.repeat(np.arange(len(texts)), np.fromiter((len(h) for h, _ in found), np.int64, len(found)))
+    anchor, start = (np.concatenate([none, *(f[i] for f in found)]) for i in (0, 1))
+    last = [np.append(first[1:], len(t) - WIDTH + 1)[: len(first)] for (_, first), t in zip(found, texts)]
+    stop = np.concatenate([none, *last]) + WIDTH - 1
+    digest = np.fromiter((xxhash.xxh3_64_intdigest(texts[d][a:b]) for d, a, b in zip(doc.tolist(), start.tolist(), stop.tolist())), np.uint64, len(doc))
+    order = np.lexsort((start, tags[doc], ids[doc], digest))
+    before, after = order[:-1], order[1:]
+    same_place = (ids[doc[before]] == ids[doc[after]]) & (tags[doc[before]] == tags[doc[after]]) & (start[before] == start[after])
+    known = np.zeros(len(doc), bool)
+    known[after[(digest[before] == digest[after]) & ~same_place]] = True
+    goes_on = np.zeros(len(doc), bool)
+    goes_on[1:] = known[1:] & known[:-1] & (doc[1:] == doc[:-1])
+    opens = np.flatnonzero(~goes_on)
+    stop = stop[np.append(opens[1:], len(doc))[: len(opens)] - 1]
+    doc, start, known = doc[opens], start[opens], known[opens]
+    anchor = np.where(known, tags[doc] ^ start, anchor[opens])
+    columns = [ids[doc], tags[doc], anchor, start.astype(np.int32), stop.astype(np.int32)]
+    return pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(digest[opens].view(np.int64), mask=known)], [*KEY, "anchor", "start", "stop", "digest"])
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of every segment that a document is asked for."""
+    unpress = zstandard.ZstdDecompressor()
+    kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
+    for b in batches:
+        for at in range(0, b.num_rows, 500):
+            rows: list[tuple] = []
+            for doc, tag, packed, places in zip(*(c.to_pylist() for c in b.slice(at, 500).columns)):
+                text = unpress.decompress(packed)
+                rows += [(doc, tag, p["start"], p["anchor"], p["shards"], text[p["start"] : p["stop"]]) for p in places]
+            yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], [*KEY, "start", "anchor", "shards", "segment"])
+
+
+def _pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    press = zstandard.ZstdCompressor(level=1)
+    for b in batches:
+        yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(map(press.compress, as_bytes(b.column(2))), pa.binary())], [*KEY, "packed"])
+
+
+def _compared_segments(texts: DataFrame) -> DataFrame:
+    """Per document with any: the spans that equal an earlier segment (known), and the segments that share
+    an anchor with a different one (asked)."""
+    places = texts.mapInArrow(lambda batches: map(_segments, batches), "id long, tag long, anchor long, start int, stop int, digest long")
+    anchor = Window.partitionBy("anchor")
+    before = F.lag(F.struct("digest", *KEY, "start")).over(anchor.orderBy("digest", *KEY, "start"))
+    compared = places.select(
+        "*", before.alias("before"), F.min("digest").over(anchor).alias("least"), F.max("digest").over(anchor).alias("most"),
+        F.ceil(F.count("digest").over(anchor) / SHARD_OCCURRENCES).cast("int").alias("shards"),
+    )
+    moved = F.struct(*KEY, "start") != F.struct(*(F.col("before")[c].alias(c) for c in (*KEY, "start")))
+    known = F.col("digest").isNull() | F.coalesce((F.col("before.digest") == F.col("digest")) & moved, F.lit(False))
+    narrow = compared.withColumn("known", known).filter("known or least < most").select(
+        *KEY, "start", "stop", *(F.when(~F.col("known"), F.col(c)).alias(c) for c in ("anchor", "shards"))
+    )
+    # Dealt by document before they are gathered: single rows are smaller than lists of one.
+    return narrow.repartition(*KEY).groupBy(*KEY).agg(
+        F.collect_list(F.when(F.col("anchor").isNull(), F.struct("start", "stop"))).alias("known"),
+        F.collect_list(F.when(F.col("anchor").isNotNull(), F.struct("start", "stop", "anchor", "shards"))).alias("asked"),
+    )
+
+
+def _removed_spans(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """Two tables of id, tag and spans to remove, each with one row for a document that has any."""
     spark = docs.sparkSession
     texts = docs.select(*_keys(docs, id_col, text_col))
-
-    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            found = [anchors(t) for t in as_bytes(b.column(2))]
-            n = [len(h) for h, _ in found]
-            last = [np.append(first[1:], len(t) - WIDTH + 1)[: len(first)] + WIDTH - 1 for (_, first), t in zip(found, as_bytes(b.column(2)))]
-            columns = [np.repeat(b.column(i).to_numpy(), n) for i in (0, 1)]
-            columns += [np.concatenate(x) for x in ([h for h, _ in found], [f.astype(np.int32) for _, f in found], [x.astype(np.int32) for x in last])]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [*KEY, "anchor", "start", "stop"])
-
-    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        press = zstandard.ZstdCompressor(level=1)
-        for b in batches:
-            yield pa.RecordBatch.from_arrays([b.column(0), b.column(1), pa.array(map(press.compress, as_bytes(b.column(2))), pa.binary())], [*KEY, "packed"])
-
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpress = zstandard.ZstdDecompressor()
-        names = ["id", "tag", "start", "anchor", "shards", "segment"]
-        for b in batches:
-            for at in range(0, b.num_rows, 500):
-                rows: list[tuple] = []
-                for doc, tag, packed, places in zip(*(c.to_pylist() for c in b.slice(at, 500).columns)):
-                    text = unpress.decompress(packed)
-                    rows += [(doc, tag, p["start"], p["anchor"], p["shards"], text[p["start"] : p["stop"]]) for p in places]
-                kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
-                yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], names)
-
-    path = scratch_path(spark, "anchors")
-    texts.mapInArrow(find, "id long, tag long, anchor long, start int, stop int").write.option("compression", "zstd").parquet(path)
-    places = spark.read.parquet(path)
-    often = places.groupBy("anchor").count().filter("count > 1").select("anchor", F.ceil(F.col("count") / SHARD_OCCURRENCES).cast("int").alias("shards"))
-    marked = places.join(often, "anchor").groupBy(*KEY).agg(F.collect_set(F.struct("anchor", "start", "stop", "shards")).alias("places"))
-    packed = texts.mapInArrow(pack, "id long, tag long, packed binary")
-    segments = packed.join(marked, KEY).select(*KEY, "packed", "places")
-    segments = segments.mapInArrow(cut, "id long, tag long, start int, anchor long, shards int, segment binary")
+    path = scratch_path(spark, "segments")
+    _compared_segments(texts).write.option("compression", "zstd").parquet(path)
+    compared = spark.read.parquet(path)
+    asked = compared.filter(F.size("asked") > 0).select(*KEY, "asked")
+    segments = texts.mapInArrow(_pack, "id long, tag long, packed binary").join(asked, KEY).select(*KEY, "packed", "asked")
+    segments = segments.mapInArrow(_cut, "id long, tag long, start int, anchor long, shards int, segment binary")
     shard = F.pmod(F.xxhash64(*KEY), F.col("shards"))
     dealt = segments.withColumn("shard", shard).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
     found_path = scratch_path(spark, "repeats")
@@ -227,7 +262,7 @@ def _removed_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     kept = found.filter("digest is not null").repartition("digest").sortWithinPartitions("digest")
     merged = kept.mapInArrow(lambda batches: map(_merge_shards, whole_groups(batches, "digest")), FOUND)
     spans = found.filter("digest is null").unionByName(merged)
-    return spans.groupBy(*KEY).agg(F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("spans"))
+    return compared.select(*KEY, "known"), spans.groupBy(*KEY).agg(F.collect_set(F.struct("start", "stop")).alias("found"))
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
@@ -251,9 +286,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     added names are replaced.
     """
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept_text"]
-    spans = _removed_spans(docs, id_col, text_col)
+    known, found = _removed_spans(docs, id_col, text_col)
     key_id, tag, _ = _keys(docs, id_col, text_col)
-    rows = docs.select(key_id, tag, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")).join(spans, KEY, "left")
+    rows = docs.select(key_id, tag, F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
+    rows = rows.join(known, KEY, "left").join(found, KEY, "left")
+    spans = F.array_sort(F.concat(*(F.coalesce(c, F.array().cast("array<struct<start:int,stop:int>>")) for c in ("known", "found"))))
     others = [F.col("row")[c].alias(c) for c in docs.columns if c not in added]
 
     def keep(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -267,4 +304,4 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         return pa.StructArray.from_arrays([pa.array([r[i] for r in out], k) for i, k in enumerate(kinds)], added)
 
     schema = "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
-    return rows.withColumn("kept", F.arrow_udf(keep, schema)(F.col("row")[text_col], F.col("spans"))).select(*others, "kept.*")
+    return rows.withColumn("kept", F.arrow_udf(keep, schema)(F.col("row")[text_col], spans)).select(*others, "kept.*")

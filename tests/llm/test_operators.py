@@ -66,11 +66,12 @@ def test_repeated_strings_match_brute_force(docs, empty, monkeypatch):
             gone[s : s + 100] |= data[s : s + 100] in seen
             seen.add(data[s : s + 100])
         kept = bytes(np.frombuffer(data, np.uint8)[~gone])
-        expected[i] = (len(data), int(gone.sum()), hashlib.sha256(kept).hexdigest())
+        runs = int((np.diff(gone.astype(int), prepend=0) == 1).sum())
+        expected[i] = (len(data), int(gone.sum()), runs, hashlib.sha256(kept).hexdigest())
     for occurrences in (20_000, 1):  # the second deals every anchor to several shards
         monkeypatch.setattr(substrings, "SHARD_OCCURRENCES", occurrences)
         got = substrings.remove_repeats(docs).collect()
-        assert {r.doc_id: (r.n_bytes, r.n_removed, r.kept_sha256) for r in got} == expected
+        assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in got} == expected
     assert substrings.remove_repeats(empty).count() == 0
 
 
