@@ -29,9 +29,9 @@ from kurikat.session import shared_dir
 
 HASH_SEED = 42
 MAX_BITS = 2
-# Posting lists up to this size compare their members directly; in longer ones each member looks
+# Posting lists up to this size compare their members directly; in longer ones every member looks
 # up the fingerprints a few flipped bits away, which grows with the list and not with its square.
-DIRECT_SIZE = 20_000
+DIRECT_SIZE = 500
 
 
 def fingerprint(text: bytes, shingle: int = 3) -> int:
@@ -75,34 +75,45 @@ def _near(some: np.ndarray, others: np.ndarray, bits: int) -> np.ndarray:
     return found
 
 
-def _near_by_flips(some: np.ndarray, others: np.ndarray, bits: int) -> np.ndarray:
-    """The same for long lists (``others`` sorted): look up every pattern of flipped bits."""
-    varying = int(np.bitwise_or.reduce(others ^ others[0]) | np.bitwise_or.reduce(some ^ others[0]))
-    free = [np.uint64(1 << i) for i in range(64) if varying >> i & 1]
-    found = np.zeros(len(others), bool)
-    for n in range(bits + 1):
-        for flips in combinations(free, n):
-            probe = some ^ np.bitwise_or.reduce(np.array(flips, np.uint64), initial=np.uint64(0))
-            at = np.minimum(np.searchsorted(others, probe), len(others) - 1)
-            found[at[others[at] == probe]] = True
-    return found
-
-
-def linked_sets(prints: np.ndarray, bits: int = MAX_BITS) -> np.ndarray:
-    """For sorted distinct fingerprints, the index of the first member of each one's connected set."""
+def _sets_by_comparing(prints: np.ndarray, bits: int) -> np.ndarray:
+    """Connected sets of a short list: each is followed from its first member."""
     root = np.arange(len(prints))
     rest = np.arange(len(prints))
     while len(rest):
         first, rest = rest[0], rest[1:]
         frontier = prints[[first]]
         while len(frontier) and len(rest):
-            search = _near_by_flips if len(frontier) * len(rest) > DIRECT_SIZE**2 / 8 else _near
-            hit = search(frontier, prints[rest], bits)
+            hit = _near(frontier, prints[rest], bits)
             root[rest[hit]] = first
             frontier, rest = prints[rest[hit]], rest[~hit]
     return root
 
 
+def _sets_by_flips(prints: np.ndarray, bits: int) -> np.ndarray:
+    """Connected sets of a long list: for every pattern of flipped bits, all members look up their
+    partner at once, and sets that a partner joins are merged."""
+    root = np.arange(len(prints))
+    varying = int(np.bitwise_or.reduce(prints ^ prints[0]))
+    free = [np.uint64(1 << i) for i in range(64) if varying >> i & 1]
+    for flips in (f for n in range(1, bits + 1) for f in combinations(free, n)):
+        probe = prints ^ np.bitwise_or.reduce(np.array(flips, np.uint64))
+        partner = np.minimum(np.searchsorted(prints, probe), len(prints) - 1)
+        member = np.flatnonzero(prints[partner] == probe)
+        partner = partner[member]
+        while (apart := root[member] != root[partner]).any():
+            member, partner = member[apart], partner[apart]
+            ends = np.sort([root[member], root[partner]], axis=0)
+            np.minimum.at(root, ends[1], ends[0])
+            while (root[root] != root).any():
+                root = root[root]
+    return root
+
+
+def linked_sets(prints: np.ndarray, bits: int = MAX_BITS) -> np.ndarray:
+    """For sorted distinct fingerprints, the index of the first member of each one's connected set."""
+    return (_sets_by_flips if len(prints) > DIRECT_SIZE else _sets_by_comparing)(prints, bits)
+
+
 def _tally(table: pa.Table, bits: int) -> pa.RecordBatch:
     """Connected sets of every posting list in the table: (posting, head, print) of sets over one."""
     key = table.column("posting").to_numpy()

@@ -51,9 +51,15 @@ def test_near_duplicates_match_all_pairs(docs, empty):
 
 
 def test_long_and_short_posting_lists_link_alike():
-    prints = np.unique(np.random.default_rng(1).integers(0, 1 << 9, 200).astype(np.uint64))
-    some = prints[:5]
-    assert (simhash._near(some, prints, 2) == simhash._near_by_flips(some, prints, 2)).all()
+    random = np.random.default_rng(1)
+    for spread, size in ((9, 200), (14, 700), (20, 700), (24, 700)):
+        prints = np.unique(random.integers(0, 1 << spread, size).astype(np.uint64))
+        near = np.bitwise_count(prints[:, None] ^ prints[None, :]) <= 2
+        root = np.arange(len(prints))
+        while (least := np.where(near, root, len(prints)).min(axis=1)).tolist() != root.tolist():
+            root = least
+        assert simhash._sets_by_comparing(prints, 2).tolist() == root.tolist()
+        assert simhash._sets_by_flips(prints, 2).tolist() == root.tolist()
 
 
 def test_repeated_strings_match_brute_force(docs, empty, monkeypatch):
