@@ -92,6 +92,12 @@ def prepare_standards_from(spark: SparkSession, tables_dir: str, materials: Data
     return T.prepare_standards(standard_exports(spark, tables_dir), materials)
 
 
+def materials_by_standard_text(spark: SparkSession, tables_dir: str, query: str | None = "ÚLOHA") -> DataFrame:
+    """Materials found by what the standards they teach say."""
+    materials = prepared_materials(spark, tables_dir)
+    return T.materials_by_standard_text(prepare_standards_from(spark, tables_dir, materials), materials, query)
+
+
 def standard_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subject and cycle: standards defined, linked, materials linking them, linked share."""
     return T.standard_coverage(standard_exports(spark, tables_dir), prepared_materials(spark, tables_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kurikat.functions.display import LABEL_SEPARATOR, option_label
-from kurikat.functions.text import _col, fold, strip
+from kurikat.functions.text import _col, fold, fold_query, strip
 from kurikat.operators.ordering import number_rows
 from kurikat.session import shared_dir
 from kurikat.functions.lists import explode_items
@@ -290,6 +290,17 @@ def standard_picker_all(prepared: DataFrame, subjects: DataFrame, cycles: tuple[
     return numbered.select("subject", F.col("cycle").cast("int").alias("cycle"), "position", "id", "label", "candidates")
 
 
+def materials_by_standard_text(prepared: DataFrame, materials: DataFrame, query: str | None) -> DataFrame:
+    """Materials linked to standards whose text contains ``query``, those with most such standards first.
+    An empty query finds every prepared standard; the materials' own texts play no part."""
+    folded = fold_query(query)
+    found = prepared.filter(F.col("_search_text").contains(F.lit(folded))) if folded else prepared
+    links = explode_items(materials, F.array_distinct("_standard_ids"), "id", "row_id", "resource_title")
+    matched = links.join(found.select("id"), "id").groupBy("row_id", "resource_title").agg(F.count(F.lit(1)).alias("matched_standards"))
+    order = [F.col("matched_standards").desc(), F.col("resource_title").asc(), F.col("row_id").asc()]
+    return number_rows(matched, order).select("position", "row_id", "resource_title", "matched_standards")
+
+
 def standard_coverage(standards: DataFrame, materials: DataFrame) -> DataFrame:
     """Per subject and cycle of the merged standards (all IDs of the export): standards defined,
     standards linked by at least one material, distinct materials linking any of them, and the

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kurikat.session import spread
 
 MATERIAL_EXPORTS = "material_exports"
+EDITORIAL_EXPORTS = "editorial_exports"
 STANDARD_EXPORTS = "standard_exports"
 CATALOG_SEARCHES = "catalog_searches"
 SNAPSHOT_MANIFESTS = "snapshot_manifests"
@@ -24,6 +25,11 @@ def material_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return spread(read_table(spark, base_dir, MATERIAL_EXPORTS))
 
 
+def editorial_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The editors' materials that are to join the catalog; columns as in the materials export."""
+    return spread(read_table(spark, base_dir, EDITORIAL_EXPORTS))
+
+
 def standard_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, STANDARD_EXPORTS)
 

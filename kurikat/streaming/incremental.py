@@ -183,8 +183,7 @@ def search_request_stream(
     """Answer arriving requests (match count, pages, page in range) against a fixed catalog."""
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        requests = B.normalize_requests(batch)
-        summary = B.batch_summary(requests, B.all_matches(materials, requests))
+        summary = B.batch_summary(B.normalize_requests(batch), materials)
         append_log(log_dir)(summary, batch_id)
 
     run(

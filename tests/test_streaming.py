@@ -187,7 +187,7 @@ def test_request_streams(spark, folders):
     got = {r.request_id: tuple(r)[1:] for r in S.search_request_stream(spark, src, materials, out, ckpt).collect()}
     everything = pd.concat([request_rows(0, 15), request_rows(15, 15, late={20, 21})])
     requests = B.normalize_requests(spark.createDataFrame(everything))
-    expected = {r.request_id: tuple(r)[1:] for r in B.batch_summary(requests, B.all_matches(materials, requests)).collect()}
+    expected = {r.request_id: tuple(r)[1:] for r in B.batch_summary(requests, materials).collect()}
     assert got == expected
     base = os.path.dirname(out)
     demand = S.search_demand_daily(spark, src, os.path.join(base, "demand"), os.path.join(base, "demand-ckpt"))
