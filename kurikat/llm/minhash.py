@@ -7,16 +7,16 @@ Six bins form a band; sets that are equal in a band share a bucket. At a similar
 misses all 42 buckets three times in a million, and less often above.
 
 A bucket of n sets gives n - 1 candidate pairs: a star around one of them. Each pair is verified on the
-full shingle sets. A bucket whose sets are in several groups after that gets another star, around another
-set, up to ``STARS`` in all; so pairs grow with the sets in a bucket, not with their square. Two similar sets
-stay apart only if no star in any of the buckets they share joins them, by themselves or through others.
-Copies count once, so a large group of them adds no pairs.
+full shingle sets. A bucket whose sets are in several groups after that gets a second star, around another
+set. What is still apart then is compared within the bucket, some hundred sets at a time, on the full sets
+wherever signatures agree about as often as those of similar sets do. So no link is lost to the choice of
+centres, and only links leave the task. Copies count once, so a large group of them adds no pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import repeat
 
 import numpy as np
@@ -25,7 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kurikat.llm.batches import as_bytes
+from kurikat.llm.batches import as_bytes, whole_groups
 from kurikat.operators.graph import components
 from kurikat.session import scratch_path
 
@@ -33,7 +33,8 @@ SHINGLE = 5
 SIMILARITY = 0.8
 BANDS = 42
 ROWS = 6
-STARS = 4
+STARS = 2
+BLOCK_SETS = 500
 BINS = BANDS * ROWS
 _random = np.random.default_rng(20)
 # For each bin all bins in a random order, and odd factors that mix a band into one key.
@@ -104,11 +105,85 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle: int, similarity: floa
     return both.select("one", "centre", "one_text", "centre_text").mapInArrow(compare, "one long, centre long")
 
 
+def _marks(shingle: int):
+    """A byte for every bin of a text's signature."""
+
+    def run(texts: pa.Array) -> pa.Array:
+        return pa.array([signature(shingle_set(t, shingle)).astype(np.uint8).tobytes() for t in as_bytes(texts)], pa.binary())
+
+    return F.arrow_udf(run, "binary")
+
+
+def _cells(table: pa.Table) -> Iterator[pa.Table]:
+    """The parts of a sorted table that are alike in key, low and high."""
+    keys = np.stack([table.column(c).to_numpy() for c in ["key", "low", "high"]])
+    cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), table.num_rows]):
+        yield table.slice(start, end - start)
+
+
+def _still_apart(buckets: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
+    """Links (one, centre) of sets that share a bucket but no group.
+
+    A large bucket is dealt into parts, and each pair of parts is a task's work by itself. Full sets are
+    compared where signatures agree often enough, up to five standard deviations below what similar sets
+    have on average, and only in the first band that the two share.
+    """
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for cell in (c for table in whole_groups(batches, "key", "low", "high") for c in _cells(table)):
+            sets, sizes, groups, part = (cell.column(c).to_numpy() for c in ["set", "size", "group", "part"])
+            marks = np.frombuffer(b"".join(as_bytes(cell.column("marks").combine_chunks())), np.uint8).reshape(-1, BANDS, ROWS)
+            flat = marks.reshape(-1, BINS)
+            words = as_bytes(cell.column("text").combine_chunks())
+            hashes = cache(lambda n: shingle_set(words[n], shingle))
+            band = (marks == marks[0]).all(axis=(0, 2)).argmax()
+            low, high = cell.column("low")[0].as_py(), cell.column("high")[0].as_py()
+            others = np.flatnonzero(part == high)
+            for i in np.flatnonzero(part == low):
+                fits = (groups[others] != groups[i]) & ((sets[others] < sets[i]) | (low != high))
+                small, large = np.minimum(sizes[others], sizes[i]), np.maximum(sizes[others], sizes[i])
+                near = others[fits & (small >= large * similarity * (1 - 1e-12))]
+                agree = flat[near] == flat[i]
+                margin = 5 * np.sqrt(similarity * (1 - similarity) / np.minimum(BINS, np.minimum(sizes[near], sizes[i])))
+                near = near[np.count_nonzero(agree, axis=1) >= BINS * (similarity - margin)]
+                near = near[(marks[near] == marks[i]).all(axis=2).argmax(axis=1) == band]
+                if not len(near):
+                    continue
+                own, rest = hashes(i), [hashes(n) for n in near]
+                held = np.concatenate(rest)
+                found = own[np.minimum(np.searchsorted(own, held), len(own) - 1)] == held
+                shared = np.add.reduceat(found, np.cumsum([0, *map(len, rest[:-1])]), dtype=np.int64)
+                near = near[shared >= similarity * (sizes[near] + sizes[i] - shared) * (1 - 1e-12)]
+                pair = [pa.array(np.maximum(sets[near], sets[i])), pa.array(np.minimum(sets[near], sets[i]))]
+                yield pa.RecordBatch.from_arrays(pair, ["one", "centre"])
+
+    members = texts.join(buckets.select("set").distinct(), "set", "left_semi").select("set", "text", _marks(shingle)("text").alias("marks"))
+    parts = buckets.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_SETS).alias("parts"))
+    dealt = buckets.join(parts, "key").withColumn("part", F.pmod(F.xxhash64("set"), "parts"))
+    cells = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))).select(
+        "key", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "part", "set", "size", "group"
+    )
+    # With a number of partitions given, they aren't merged again for being small: the work lies in the comparing.
+    tasks = int(buckets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = cells.join(members, "set").repartition(tasks, "key", "low", "high").sortWithinPartitions("key", "low", "high")
+    return placed.mapInArrow(compare, "one long, centre long")
+
+
+def _star_pairs(buckets: DataFrame, stars: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (one, centre) of each bucket's centre and its sets of other groups."""
+    pairs = buckets.join(stars, "key").filter(
+        (F.col("set") != F.col("star.set")) & (F.col("group") != F.col("star.group"))
+        & (F.least("size", "star.size") >= F.greatest("size", "star.size") * similarity * (1 - 1e-12))
+    )
+    return pairs.select(F.greatest("set", "star.set").alias("one"), F.least("set", "star.set").alias("centre")).distinct()
+
+
 def _groups(buckets: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
     """(set, group) of all sets that link to another; ``buckets`` holds (key, set, size)."""
     nothing = buckets.sparkSession.createDataFrame([], "set long, group long")
     labels, links = nothing, None
-    for turn in range(STARS):
+    for turn in range(STARS + 1):
         labelled = buckets.join(labels, "set", "left").withColumn("group", F.coalesce("group", "set"))
         mixed = labelled.groupBy("key").agg(F.min("group").alias("least"), F.max("group").alias("most")).filter("least < most")
         buckets = labelled.join(mixed.select("key"), "key").checkpoint(eager=True)
@@ -117,12 +192,11 @@ def _groups(buckets: DataFrame, texts: DataFrame, shingle: int, similarity: floa
         # The same order of sets in all buckets: those that share many of them mostly share the centre too.
         order = F.xxhash64(F.lit(turn), "set") if turn else F.col("set")
         stars = buckets.groupBy("key").agg(F.min_by(F.struct("set", "size", "group"), order).alias("star"))
-        pairs = buckets.join(stars, "key").filter(
-            (F.col("set") != F.col("star.set")) & (F.col("group") != F.col("star.group"))
-            & (F.least("size", "star.size") >= F.greatest("size", "star.size") * similarity * (1 - 1e-12))
-        )
-        pairs = pairs.select(F.greatest("set", "star.set").alias("one"), F.least("set", "star.set").alias("centre")).distinct()
-        found = _verified(pairs, texts, shingle, similarity).checkpoint(eager=True)
+        if turn < STARS:
+            found = _verified(_star_pairs(buckets, stars, similarity), texts, shingle, similarity)
+        else:
+            found = _still_apart(buckets, texts, shingle, similarity)
+        found = found.checkpoint(eager=True)
         links = found if links is None else links.unionByName(found)
         if not found.isEmpty():
             members = links.select(F.col("centre").alias("row_id"), F.explode(F.array("one", "centre")).alias("id"))

@@ -48,7 +48,7 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_minhash_groups_match_all_pairs(docs, empty):
+def test_minhash_groups_match_all_pairs(docs, empty, monkeypatch):
     sets = [shingles(t) for t in TEXTS]
     group = list(range(len(sets)))
     for _ in sets:
@@ -57,6 +57,10 @@ def test_minhash_groups_match_all_pairs(docs, empty):
     expected[None, 1, 3, False] += 1  # the row without an id joins the other copies of its text
     assert Counter(map(tuple, minhash.near_duplicates(docs).collect())) == expected
     assert minhash.near_duplicates(empty).count() == 0
+    # Without stars every link has to be found within its bucket, here dealt into parts of few sets.
+    monkeypatch.setattr(minhash, "STARS", 0)
+    monkeypatch.setattr(minhash, "BLOCK_SETS", 3)
+    assert Counter(map(tuple, minhash.near_duplicates(docs).collect())) == expected
 
 
 def test_signatures_agree_as_often_as_sets_are_similar():
