@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 def as_bytes(column: pa.Array) -> list[bytes]:
@@ -13,16 +14,23 @@ def as_bytes(column: pa.Array) -> list[bytes]:
     return [v or b"" for v in column.cast(pa.large_binary()).to_pylist()]
 
 
+def _differs(column: pa.Array, value: pa.Scalar) -> np.ndarray:
+    """Which values of the column are not ``value``; nulls are alike. Left to Arrow, as NumPy drops
+    zero bytes at the end of binary values when it compares them."""
+    if not value.is_valid:
+        return column.is_valid().to_numpy(zero_copy_only=False)
+    return pc.fill_null(pc.not_equal(column, value), True).to_numpy(zero_copy_only=False)
+
+
 def whole_groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
     """Re-cuts batches sorted by ``keys`` so that no run of equal keys is split between tables."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
         differs = np.zeros(batch.num_rows, bool)
-        for c in columns:
-            differs |= c != c[-1]
+        for c in map(batch.column, keys):
+            differs |= _differs(c, c[-1])
         cut = int(np.flatnonzero(differs)[-1]) + 1 if differs.any() else 0
         joins = bool(held) and all(held[-1].column(k)[-1] == batch.column(k)[0] for k in keys)
         if cut:
