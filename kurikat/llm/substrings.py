@@ -33,7 +33,7 @@ from kurikat.session import scratch_path
 WIDTH = 100
 GRAM = 16
 REACH = WIDTH - GRAM + 1  # grams in a window
-# Occurrences of an anchor that one shard takes.
+# Different segments with one anchor that one shard takes.
 SHARD_OCCURRENCES = 20_000
 KEY = ["id", "tag"]
 FOUND = "digest binary, id long, tag long, start int, stop int"
@@ -228,13 +228,14 @@ def _compared_segments(texts: DataFrame) -> DataFrame:
     places = texts.mapInArrow(lambda batches: map(_segments, batches), "id long, tag long, anchor long, start int, stop int, digest long")
     anchor = Window.partitionBy("anchor")
     before = F.lag(F.struct("digest", *KEY, "start")).over(anchor.orderBy("digest", *KEY, "start"))
-    compared = places.select(
-        "*", before.alias("before"), F.min("digest").over(anchor).alias("least"), F.max("digest").over(anchor).alias("most"),
-        F.ceil(F.count("digest").over(anchor) / SHARD_OCCURRENCES).cast("int").alias("shards"),
-    )
+    placed = places.select("*", before.alias("before"))
     moved = F.struct(*KEY, "start") != F.struct(*(F.col("before")[c].alias(c) for c in (*KEY, "start")))
     known = F.col("digest").isNull() | F.coalesce((F.col("before.digest") == F.col("digest")) & moved, F.lit(False))
-    narrow = compared.withColumn("known", known).filter("known or least < most").select(
+    compared = placed.withColumn("known", known).select(
+        "*", F.min("digest").over(anchor).alias("least"), F.max("digest").over(anchor).alias("most"),
+        F.ceil(F.count_if(~F.col("known")).over(anchor) / SHARD_OCCURRENCES).cast("int").alias("shards"),
+    )
+    narrow = compared.filter("known or least < most").select(
         *KEY, "start", "stop", *(F.when(~F.col("known"), F.col(c)).alias(c) for c in ("anchor", "shards"))
     )
     # Dealt by document before they are gathered: single rows are smaller than lists of one.

@@ -57,3 +57,12 @@ def test_sources_are_read_to_their_target_weights(spark):
     assert all(abs(read[s] / sum(read.values()) - wanted[s]) < 0.01 for s in "abc")
     times = Counter(r.doc_id for r in mixed)
     assert len(times) == len(rows) and max(times.values()) == 2
+
+
+def test_copies_of_a_passage_are_not_dealt_to_several_shards(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_OCCURRENCES", 5)
+    passage = prose(5, 30)
+    rows = [(i, passage) for i in range(40)] + [(40 + i, prose(50 + i, 9) + passage + prose(90 + i, 9)) for i in range(3)]
+    texts = spark.createDataFrame(rows, "id long, text string").repartition(9).selectExpr("id", "xxhash64(text) AS tag", "text")
+    asked = [a for r in substrings._compared_segments(texts).collect() for a in r.asked]
+    assert asked and {a.shards for a in asked} == {1}
