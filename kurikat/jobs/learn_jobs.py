@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kurikat.jobs.common import materialized_materials, prepared_materials, written
+from kurikat.jobs.common import materialized_materials, prepared_materials
 from kurikat.operators import learn as L
+from kurikat.session import written
 
 
 def subject_inference(spark: SparkSession, tables_dir: str) -> DataFrame:

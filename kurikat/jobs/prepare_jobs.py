@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kurikat.functions import display as D
 from kurikat.functions.lists import decode_list, split_keywords
-from kurikat.jobs.common import prepared_materials, written
+from kurikat.jobs.common import prepared_materials
 from kurikat.jobs.sql_text import WS, strip_sql
 from kurikat.operators import prepare as P
+from kurikat.session import written
 from kurikat.sources.tables import material_exports
 
 
