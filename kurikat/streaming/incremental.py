@@ -36,14 +36,17 @@ CATALOG_SEARCH_SCHEMA = (
 )
 DAY_SECONDS = 86_400
 MAX_FILE_AGE = "36500d"
+BATCH_BYTES = 1 << 30
 
 
 # ---------------------------------------------------------------- plumbing
 
 
-def file_stream(spark: SparkSession, source_dir: str, schema: str, files_per_trigger: int = 1) -> DataFrame:
-    """A stream over Parquet files arriving in ``source_dir``, oldest first."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
+def file_stream(spark: SparkSession, source_dir: str, schema: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """A stream over Parquet files arriving in ``source_dir``, oldest first.
+
+    Every batch has a fixed cost, so it takes as many waiting files as ``batch_bytes`` hold, one at least."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     # By default, files a week older than the newest one are passed over.
     return reader.option("maxFileAge", MAX_FILE_AGE).parquet(source_dir)
 
@@ -136,7 +139,7 @@ def saved_search_alerts(
     saved = saved.checkpoint(eager=True)
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        matches = B.text_matches(prepare_materials(batch), saved).select("query_norm", "row_id")
+        matches = B.text_matches(prepare_materials(batch), saved)
         append_log(log_dir)(matches, batch_id)
 
     run(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -249,3 +250,21 @@ def test_saved_search_alerts(spark, folders):
         text = fold_text((r.resource_title or "") + " " + (r.description or ""))
         expected |= {(q, r.row_id) for q in saved if q in text}
     assert got == expected
+
+
+@pytest.mark.parametrize("name", ["alerts"])
+def test_waiting_files_are_taken_together(spark, folders, name):
+    src, out, ckpt = folders
+    for i in range(4):
+        write_file(src, f"m{i}.parquet", material_rows(5 * i, 5, f"m{i}.csv"), i)
+    ids = spark.createDataFrame([("A",)], "id string")
+    searches = spark.createDataFrame([(1, "title", None, None, None, 1, 12)], "request_id long, query string, subject string, cycle string, standard_id string, page int, page_size int")
+    {
+        "alerts": lambda: S.saved_search_alerts(spark, src, searches, out, ckpt),
+        "arrivals": lambda: S.export_arrivals_daily(spark, src, out, ckpt),
+        "links": lambda: S.link_counts_stream(spark, src, out, ckpt),
+        "prepared": lambda: S.prepare_materials_stream(spark, src, out, ckpt),
+        "usage": lambda: S.standard_usage_stream(spark, src, ids, out, ckpt),
+    }[name]()
+    batches = [json.loads(line) for p in os.listdir(f"{ckpt}/sources/0") if p.isdigit() for line in open(f"{ckpt}/sources/0/{p}") if line[0] == "{"]
+    assert len(batches) == 4 and len({b["batchId"] for b in batches}) == 1
