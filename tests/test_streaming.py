@@ -252,7 +252,7 @@ def test_saved_search_alerts(spark, folders):
     assert got == expected
 
 
-@pytest.mark.parametrize("name", ["alerts", "arrivals", "links", "prepared"])
+@pytest.mark.parametrize("name", ["alerts", "arrivals", "links", "prepared", "usage"])
 def test_waiting_files_are_taken_together(spark, folders, name):
     src, out, ckpt = folders
     for i in range(4):
