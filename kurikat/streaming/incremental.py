@@ -103,6 +103,7 @@ def link_counts_stream(spark: SparkSession, source_dir: str, log_dir: str, check
 
     run(
         file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
+        .select("row_id", "standard")
         .dropDuplicates(["row_id"])
         .writeStream.foreachBatch(count)
         .option("checkpointLocation", checkpoint_dir)

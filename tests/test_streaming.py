@@ -92,6 +92,14 @@ def test_link_counts_stream_restart(spark, folders):
     assert again == got
 
 
+def test_usage_stream_reads_only_the_links(spark, folders):
+    src, out, ckpt = folders
+    # Made up for the test: a file whose subjects are numbers, which cannot be read as text.
+    write_file(src, "m1.parquet", material_rows(1, 3, "m1.csv").assign(subject=7), 1)
+    standards = spark.createDataFrame([("A",)], "id string")
+    assert S.standard_usage_stream(spark, src, standards, out, ckpt).first().material_count == 6
+
+
 def test_usage_stream(spark, folders):
     src, out, ckpt = folders
     first, second = both_waves(src)
