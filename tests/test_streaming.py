@@ -92,6 +92,14 @@ def test_link_counts_stream_restart(spark, folders):
     assert again == got
 
 
+def test_prepare_stream_takes_long_lists(spark, folders):
+    src, out, ckpt = folders
+    # Made up for the test: lines that each list 20,000 standards.
+    ids = [f"MAT-{i}" for i in range(20_000)]
+    write_file(src, "m1.parquet", material_rows(0, 4, "m1.csv").assign(standard=str(ids)), 1)
+    assert [r._standard_ids for r in S.prepare_materials_stream(spark, src, out, ckpt).collect()] == [ids] * 4
+
+
 def test_usage_stream_reads_only_the_links(spark, folders):
     src, out, ckpt = folders
     # Made up for the test: a file whose subjects are numbers, which cannot be read as text.
