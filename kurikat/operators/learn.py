@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from kurikat.functions.text import collapse_whitespace, strip
 from kurikat.operators.graph import components
 from kurikat.functions.lists import explode_items
+from kurikat.session import written
 
 TOKEN_PATTERN = r"[^\p{L}\p{N}_-]+"
 HASH_FEATURES = 1 << 16
@@ -89,16 +90,25 @@ def standard_evidence(tagged: DataFrame) -> DataFrame:
     That is the share of the tagged materials with the feature that list the standard. Words count by their
     rarity, and only for standards that they make at least twice as likely. Weak shares are left
     out, so a word speaks for at most a few hundred standards, whatever the size of the catalog."""
-    total = tagged.count()
+    spark = tagged.sparkSession
     rows = tagged.select(_features().alias("features"), F.array_distinct("_standard_ids").alias("ids"))
+    rows = written(spark, rows.withColumn("row", F.monotonically_increasing_id()), "tagged")
+    total = rows.count()
     sizes = rows.select(F.explode("features").alias("feature")).groupBy("feature").agg(F.count(F.lit(1)).alias("with_feature"))
-    pairs = rows.select("ids", F.explode("features").alias("feature")).select("feature", F.explode("ids").alias("id"))
-    pairs = pairs.groupBy("feature", "id").agg(F.count(F.lit(1)).alias("n"))
-    usual = rows.select(F.explode("ids").alias("id")).groupBy("id").agg((F.count(F.lit(1)) / F.lit(max(total, 1))).alias("usual"))
+    sizes = written(spark, sizes, "features")
+    links = rows.select("row", F.explode("ids").alias("id"))
+    linked = links.groupBy("id").agg(F.count(F.lit(1)).alias("linked"))
+    counted = links.join(linked, "id").groupBy("row").agg(F.collect_list(F.struct("linked", "id")).alias("ids"))
+
     is_word = F.col("feature.is_word")
-    share = F.col("n") / (F.col("with_feature") + F.when(is_word, F.lit(DOUBT)).otherwise(F.lit(0)))
+    materials_with = F.col("with_feature") + F.when(is_word, F.lit(DOUBT)).otherwise(F.lit(0))
+    pairs = rows.drop("ids").join(counted, "row").select("ids", F.explode("features").alias("feature")).join(sizes, "feature")
+    # A standard linked by too few materials cannot have the least share of a common word: such pairs are never counted.
+    likely = F.filter("ids", lambda s: ~is_word | (s.linked / materials_with >= LEAST_SHARE))
+    pairs = pairs.select("feature", "with_feature", F.explode(likely).alias("s")).groupBy("feature", "with_feature", "s.id", "s.linked")
+    weighed = pairs.agg(F.count(F.lit(1)).alias("n")).withColumn("share", F.col("n") / materials_with)
+    weighed = weighed.withColumn("usual", F.col("linked") / F.lit(max(total, 1)))
     rarity = F.log(F.lit(float(max(total, 1))) / F.col("with_feature"))
-    weighed = pairs.join(sizes, "feature").join(usual, "id").withColumn("share", share)
     kept = weighed.filter(~is_word | ((F.col("share") >= LEAST_SHARE) & (F.col("share") > 2 * F.col("usual"))))
     return kept.select("feature", "id", (F.col("share") * F.when(is_word, rarity).otherwise(F.lit(SUBJECT_WEIGHT))).alias("weight"))
 
@@ -111,16 +121,30 @@ def suggest_standards(materials: DataFrame, k: int = 3) -> DataFrame:
     materials are added to every material with next to no weight, so they fill in where nothing else is known.
     """
     tagged = materials.filter(F.size("_standard_ids") > 0)
-    untagged = materials.filter(F.size("_standard_ids") == 0)
-    asked = untagged.select("row_id", F.explode(_features()).alias("feature"))
-    by_evidence = asked.join(standard_evidence(tagged), "feature").select("row_id", "id", F.col("weight").alias("score"))
+    untagged = materials.filter(F.size("_standard_ids") == 0).select("row_id", _features().alias("features"))
+    is_word = F.col("feature.is_word")
+    evidence = written(materials.sparkSession, standard_evidence(tagged), "evidence")
     overall = explode_items(tagged, F.array_distinct("_standard_ids"), "id").groupBy("id").agg(F.count(F.lit(1)).alias("n"))
     # A top-k list by design: at most k rows.
     top = overall.orderBy(F.col("n").desc(), F.col("id").asc()).limit(k)
     total = F.sum("n").over(Window.partitionBy(F.lit(1)))
-    fallback_ids = top.select("id", (F.col("n") / total * FALLBACK_WEIGHT).alias("score"), F.lit(1).alias("_all"))
-    fallback = untagged.select("row_id", F.lit(1).alias("_all")).join(F.broadcast(fallback_ids), "_all").drop("_all")
-    scored = by_evidence.unionByName(fallback).groupBy("row_id", "id").agg(F.sum("score").alias("score"))
+    fallback = top.select("id", (F.col("n") / total * FALLBACK_WEIGHT).alias("score"))
+
+    # A subject and cycle speak for thousands of standards, so these are added up once for all materials that share them.
+    asked = untagged.withColumn("group", F.array_sort(F.filter("features", lambda f: ~f.is_word)))
+    groups = asked.select("group").distinct()
+    by_subject = groups.select("group", F.explode("group").alias("feature")).join(evidence.filter(~is_word), "feature")
+    shared = by_subject.select("group", "id", F.col("weight").alias("score")).unionByName(groups.crossJoin(F.broadcast(fallback)))
+    shared = shared.groupBy("group", "id").agg(F.sum("score").alias("shared"))
+    best_first = Window.partitionBy("group").orderBy(F.col("shared").desc(), F.col("id").asc())
+    leading = shared.withColumn("rank", F.row_number().over(best_first)).filter(F.col("rank") <= k).drop("rank")
+
+    # Words only add to a score: a standard that no word speaks for can be among the best k only if it leads its group.
+    by_word = asked.select("row_id", "group", F.explode("features").alias("feature")).join(evidence.filter(is_word), "feature")
+    by_word = by_word.groupBy("row_id", "group", "id").agg(F.sum("weight").alias("words")).join(shared, ["group", "id"], "left")
+    scored = by_word.select("row_id", "id", (F.col("words") + F.coalesce("shared", F.lit(0.0))).alias("score"))
+    scored = scored.unionByName(asked.select("row_id", "group").join(leading, "group").select("row_id", "id", F.col("shared").alias("score")))
+    scored = scored.groupBy("row_id", "id").agg(F.max("score").alias("score"))
     w = Window.partitionBy("row_id").orderBy(F.col("score").desc(), F.col("id").asc())
     # row_number with a literal bound: Spark keeps only k rows per material before the shuffle.
     ranked = scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)

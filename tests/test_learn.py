@@ -72,3 +72,21 @@ def test_near_duplicates_built_rows(spark):
     )
     got = {r.row_id: (r.group_id, r.group_size, r.texts) for r in L.near_duplicates(prepare_materials(raw)).collect()}
     assert got == {1: (1, 4, 3), 2: (1, 4, 3), 3: (1, 4, 3), 4: (1, 4, 3)}
+
+
+def test_suggestions_add_up_all_evidence(spark):
+    # Made up for the test: texts, subjects and cycles that speak for different standards.
+    rows = [(i, ["M", "S"][i % 2], [str(i % 3)], [f"ID{i % 7}", f"ID{i % 4}"] if i % 5 else [], f"slovo{i % 7} text{i % 6}") for i in range(120)]
+    materials = spark.createDataFrame(rows, "row_id long, subject string, _cycles array<string>, _standard_ids array<string>, _search_text string")
+    evidence: dict = {}
+    for r in L.standard_evidence(materials.filter("size(_standard_ids) > 0")).collect():
+        evidence.setdefault(r.feature.name, {})[r.id] = r.weight
+    got: dict = {}
+    for r in L.suggest_standards(materials).orderBy("row_id", "rank").collect():
+        got.setdefault(r.row_id, []).append(round(r.score, 3))
+    for row_id, subject, cycles, ids, text in rows:
+        scores: dict = {}
+        for name in [] if ids else [*text.split(), f"{cycles[0]}|{subject.lower()}"]:
+            for standard, weight in evidence.get(name, {}).items():
+                scores[standard] = scores.get(standard, 0) + weight
+        assert got.get(row_id, []) == [round(s, 3) for s in sorted(scores.values(), reverse=True)[:3]]
