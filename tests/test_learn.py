@@ -83,10 +83,11 @@ def test_suggestions_add_up_all_evidence(spark):
         evidence.setdefault(r.feature.name, {})[r.id] = r.weight
     got: dict = {}
     for r in L.suggest_standards(materials).orderBy("row_id", "rank").collect():
-        got.setdefault(r.row_id, []).append(round(r.score, 3))
+        got.setdefault(r.row_id, []).append(r.score)
+    # Overall popularity adds less than a millionth.
     for row_id, subject, cycles, ids, text in rows:
         scores: dict = {}
         for name in [] if ids else [*text.split(), f"{cycles[0]}|{subject.lower()}"]:
             for standard, weight in evidence.get(name, {}).items():
                 scores[standard] = scores.get(standard, 0) + weight
-        assert got.get(row_id, []) == [round(s, 3) for s in sorted(scores.values(), reverse=True)[:3]]
+        assert got.get(row_id, []) == pytest.approx(sorted(scores.values(), reverse=True)[:3], abs=1e-5)
