@@ -9,8 +9,9 @@ so it can be stopped at any point and started again without loss or duplicates:
   batch, so replays never double-count and nothing is ever deleted.
 
 Sources are folders of Parquet files that arrive over time, however old their modification
-times are. Rows are known by their id, which Spark keeps as distributed state in the checkpoint,
-so a row that is delivered again in another file counts once. ``run`` drives a stream with the
+times are. Rows are known by their id, which Spark keeps as distributed state in the checkpoint
+(or, for the daily arrivals, in the table of lines), so a row that is delivered again in another
+file counts once. ``run`` drives a stream with the
 ``availableNow`` trigger: everything present is processed, then the query stops.
 """
 
@@ -160,19 +161,21 @@ def export_arrivals_daily(spark: SparkSession, source_dir: str, lines_dir: str,
 
     A line is late when its export time is before the latest export time of any line with a
     smaller row_id. A file that arrives out of order can so make lines of earlier files late:
-    the stream appends each line's three narrow columns once, and lines are judged over all of them.
+    the stream appends each line's three narrow columns, and lines are judged over all of them.
+    That pass also leaves out lines delivered again, so the stream itself needs no keyed state.
     """
     run(
         file_stream(spark, source_dir, MATERIAL_EXPORT_SCHEMA)
-        .select("row_id", "export_file", "exported_at")
-        .dropDuplicates(["row_id"])
+        .select("row_id", "export_file", "exported_at", F.current_timestamp().alias("read_at"))
         .writeStream.format("parquet")
         .option("path", lines_dir)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
     )
-    lines = max_before(spark.read.parquet(lines_dir), [F.col("row_id")], "exported_at", "_before")
+    first = F.min_by(F.struct("export_file", "exported_at"), "read_at").alias("line")
+    lines = spark.read.parquet(lines_dir).groupBy("row_id").agg(first).select("row_id", "line.*")
+    lines = max_before(lines, [F.col("row_id")], "exported_at", "_before")
     return lines.groupBy(_day(F.col("exported_at")).alias("day"), "export_file").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(F.col("exported_at") < F.col("_before")).alias("late_lines")
     )

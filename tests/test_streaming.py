@@ -138,6 +138,16 @@ def test_export_arrivals(spark, folders):
     assert got == expected
 
 
+def test_arrivals_keep_no_state_and_the_first_delivery_of_a_line(spark, folders):
+    src, out, ckpt = folders
+    write_file(src, "m1.parquet", material_rows(0, 6, "m1.csv"), 1)
+    S.export_arrivals_daily(spark, src, out, ckpt)
+    write_file(src, "m2.parquet", material_rows(0, 6, "m2.csv"), 2)
+    got = S.export_arrivals_daily(spark, src, out, ckpt).collect()
+    assert {r.export_file for r in got} == {"m1.csv"} and sum(r.lines for r in got) == 6
+    assert not os.path.exists(f"{ckpt}/state")
+
+
 def test_streams_count_redelivered_rows_once_and_read_old_files(spark, folders):
     src, out, _ = folders
     base = os.path.dirname(src)
