@@ -9,8 +9,10 @@ Segments first meet by anchor as digests, without their text. One that equals an
 whole, and one whose anchor occurs nowhere else stays as a whole. Only segments that share an anchor with
 a different one are dealt to shards as text. There a suffix array is built by Larsson-Sadakane refinement,
 Kasai's common prefixes show runs of suffixes that share 100 bytes, and all but the earliest string of a
-run go. An anchor with very many such segments is dealt to several shards, and the strings each of them
-kept are merged by binary search for their first occurrence.
+run go. An anchor with very many such segments sits in a common passage with different surroundings, so its
+segments are cut again where other anchors change, and each shard gets the windows that agree on all of them.
+Only windows that are still very many, mostly copies, are dealt to several shards, and the strings each of
+them kept are merged by binary search for their first occurrence.
 """
 
 from __future__ import annotations
@@ -28,10 +30,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kurikat.llm.batches import as_bytes, whole_groups
-from kurikat.session import scratch_path
+from kurikat.session import scratch_path, written
 
 WIDTH = 100
 GRAM = 16
+OTHER_ANCHORS = (1, 2, 3)
 REACH = WIDTH - GRAM + 1  # grams in a window
 # Different segments with one anchor that one shard takes.
 SHARD_OCCURRENCES = 20_000
@@ -40,8 +43,9 @@ FOUND = "digest binary, id long, tag long, start int, stop int"
 _B = np.uint64(0x9E3779B97F4A7C15)
 
 
-def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """(hash, first window) of each run of windows with one anchor; the last run ends with the text."""
+def anchors(text: bytes, choice: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """(hash, first window) of each run of windows with one anchor; the last run ends with the text.
+    Every ``choice`` hashes differently, and so picks other anchors."""
     n = len(text) - GRAM + 1
     if n < REACH:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -49,7 +53,8 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     while size < GRAM:
         grams = grams[:-size] * power + grams[size:]
         power, size = power * power, size * 2
-    grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+    for _ in range(1 + choice):
+        grams = (grams ^ (grams >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
     # The gram's place in the low half makes the leftmost of equal grams the smallest.
     least, span = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64), 1
     while span < REACH:
@@ -60,6 +65,17 @@ def anchors(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return grams[place[first]].view(np.int64), first
 
 
+def surroundings(segment: bytes, anchor: int) -> list[tuple[int, int, int]]:
+    """(key, first byte, end) of each run of the segment's windows that agree on the other anchors too."""
+    windows = len(segment) - WIDTH + 1
+    key = np.full(windows, anchor, np.int64).view(np.uint64)
+    for choice in OTHER_ANCHORS:
+        found, first = anchors(segment, choice)
+        key = (key ^ (key >> np.uint64(32))) * _B + np.repeat(found.view(np.uint64), np.diff(first, append=windows))
+    opens = np.append(0, np.flatnonzero(np.diff(key)) + 1)
+    return list(zip(key.view(np.int64)[opens].tolist(), opens.tolist(), (np.append(opens[1:], windows) + WIDTH - 1).tolist()))
+
+
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """All suffixes in order: sorted by 8 bytes, then groups that are still tied are refined by the
     rank of the suffix as many bytes further on, which doubles the bytes compared each time."""
@@ -204,7 +220,7 @@ def _segments(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The text of every segment that a document is asked for."""
+    """The text of every segment that a document is asked for; those of very common anchors in parts."""
     unpress = zstandard.ZstdDecompressor()
     kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int32(), pa.binary())
     for b in batches:
@@ -212,7 +228,10 @@ def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows: list[tuple] = []
             for doc, tag, packed, places in zip(*(c.to_pylist() for c in b.slice(at, 500).columns)):
                 text = unpress.decompress(packed)
-                rows += [(doc, tag, p["start"], p["anchor"], p["shards"], text[p["start"] : p["stop"]]) for p in places]
+                for p in places:
+                    start, segment = p["start"], text[p["start"] : p["stop"]]
+                    parts = surroundings(segment, p["anchor"]) if p["shards"] > 1 else [(p["anchor"], 0, len(segment))]
+                    rows += [(doc, tag, start + a, anchor, p["shards"], segment[a:b]) for anchor, a, b in parts]
             yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], [*KEY, "start", "anchor", "shards", "segment"])
 
 
@@ -245,6 +264,18 @@ def _compared_segments(texts: DataFrame) -> DataFrame:
     )
 
 
+def _dealt_segments(texts: DataFrame, compared: DataFrame) -> DataFrame:
+    """The asked segments with their text, the anchor they meet by and the number of shards it is dealt to."""
+    asked = compared.filter(F.size("asked") > 0).select(*KEY, "asked")
+    segments = texts.mapInArrow(_pack, "id long, tag long, packed binary").join(asked, KEY).select(*KEY, "packed", "asked")
+    segments = segments.mapInArrow(_cut, "id long, tag long, start int, anchor long, shards int, segment binary")
+    segments = written(texts.sparkSession, segments, "segment-texts")
+    many = segments.filter("shards > 1").groupBy("anchor").agg(F.ceil(F.count(F.lit(1)) / SHARD_OCCURRENCES).cast("int").alias("many"))
+    # There is at most one such anchor for every SHARD_OCCURRENCES segments.
+    dealt = segments.join(F.broadcast(many.filter("many > 1")), "anchor", "left")
+    return dealt.withColumn("shards", F.coalesce("many", F.lit(1))).drop("many")
+
+
 def _removed_spans(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """Two tables of id, tag and spans to remove, each with one row for a document that has any."""
     spark = docs.sparkSession
@@ -252,9 +283,7 @@ def _removed_spans(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFra
     path = scratch_path(spark, "segments")
     _compared_segments(texts).write.option("compression", "zstd").parquet(path)
     compared = spark.read.parquet(path)
-    asked = compared.filter(F.size("asked") > 0).select(*KEY, "asked")
-    segments = texts.mapInArrow(_pack, "id long, tag long, packed binary").join(asked, KEY).select(*KEY, "packed", "asked")
-    segments = segments.mapInArrow(_cut, "id long, tag long, start int, anchor long, shards int, segment binary")
+    segments = _dealt_segments(texts, compared)
     shard = F.pmod(F.xxhash64(*KEY), F.col("shards"))
     dealt = segments.withColumn("shard", shard).repartition("anchor", "shard").sortWithinPartitions("anchor", "shard")
     found_path = scratch_path(spark, "repeats")

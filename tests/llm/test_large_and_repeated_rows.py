@@ -66,3 +66,13 @@ def test_copies_of_a_passage_are_not_dealt_to_several_shards(spark, monkeypatch)
     texts = spark.createDataFrame(rows, "id long, text string").repartition(9).selectExpr("id", "xxhash64(text) AS tag", "text")
     asked = [a for r in substrings._compared_segments(texts).collect() for a in r.asked]
     assert asked and {a.shards for a in asked} == {1}
+
+
+def test_common_passage_in_different_texts_is_shared_out_by_its_surroundings(spark, monkeypatch):
+    monkeypatch.setattr(substrings, "SHARD_OCCURRENCES", 40)
+    rows = [(i, prose(1000 + i, 12) + prose(5, 30)[:60] + prose(2000 + i, 12)) for i in range(300)]
+    texts = spark.createDataFrame(rows, "id long, text string").selectExpr("id", "xxhash64(text) AS tag", "text")
+    compared = substrings._compared_segments(texts).localCheckpoint()
+    assert max(a.shards for r in compared.collect() for a in r.asked) > 1
+    # A shard of its own for each anchor: no string has to be handed on and merged.
+    assert {r.shards for r in substrings._dealt_segments(texts, compared).collect()} == {1}
