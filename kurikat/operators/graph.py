@@ -2,8 +2,8 @@
 
 Co-occurrence pairs are generated per material from its own (distinct, sorted) ID list on the
 JVM, so the work per row is quadratic only in that row's list length, and counted with partial
-aggregation. Connected components use min-label propagation over the material-ID bipartite
-graph: each round is two keyed aggregations (a hub ID is absorbed by partial aggregation) plus
+aggregation. Connected components use min-label propagation over the bipartite graph of sets
+and IDs: each round is two keyed aggregations (a hub ID is absorbed by partial aggregation) plus
 a pointer-jumping join (a label takes its own label's label), and the labels are checkpointed
 every round, so lineage stays short and a lost executor recomputes one round only.
 """
@@ -32,10 +32,18 @@ def cooccurrence(materials: DataFrame) -> DataFrame:
     return exploded.groupBy("id_a", "id_b").agg(F.count(F.lit(1)).cast("long").alias("materials"))
 
 
+def first_links(materials: DataFrame) -> DataFrame:
+    """Every listed ID as a member (id) of the set named by the smallest ID of its row (row_id), each pair once.
+
+    That joins the same IDs as the rows do, but the pairs are as few as the standards' own relations,
+    however many materials repeat them."""
+    links = F.transform("_standard_ids", lambda i: F.struct(F.array_min("_standard_ids").alias("row_id"), i.alias("id")))
+    return explode_items(materials, F.array_distinct(links), "link").select("link.*").distinct()
+
+
 def connected_groups(materials: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """id, group_id (smallest id of its component) and group_size for every listed ID."""
-    memberships = explode_items(materials, F.array_distinct("_standard_ids"), "id", "row_id")
-    return components(memberships, max_rounds)
+    return components(first_links(materials), max_rounds)
 
 
 def components(memberships: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
